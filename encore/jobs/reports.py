@@ -242,3 +242,36 @@ def count_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and per-column non-NULL counts of every input table."""
     names = ["song_catalog", "play_log", "log_lines", "known_users", "loaded_plays"]
     return R.union_all([R.column_counts(n, table(spark, data_dir, n)) for n in names])
+
+
+def _overview_sql() -> str:
+    from encore.jobs.common import EXACT_FACT_CTE
+    from encore.jobs.dimensions import USERS_CTE
+    specs = [("songs", "song_id", "song_id", "songs"),
+             ("artists", "artist_id", "artist_id", "artists"),
+             ("users", "user_id", "CAST(user_id AS VARCHAR)", "users"),
+             ("time", "start_time", "strftime(start_time, '%Y-%m-%d %H:%M:%S')", "time_dim"),
+             ("songplays", "start_time", "strftime(start_time, '%Y-%m-%d %H:%M:%S')", "fact")]
+    parts = [f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {src}) AS row_count, "
+             f"(SELECT coalesce(list(t ORDER BY s), []) FROM (SELECT {key} AS s, {text} AS t "
+             f"FROM {src} WHERE {key} IS NOT NULL ORDER BY {key} LIMIT 20)) AS first_keys"
+             for name, key, text, src in specs]
+    return ("WITH " + CATALOG_CTES + "," + PLAYS_CTE + "," + USERS_CTE + "," + EXACT_FACT_CTE
+            + ",\ntime_dim AS (SELECT DISTINCT start_time FROM plays)\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+TABLE_OVERVIEW_SQL = _overview_sql()
+
+
+def _column_counts_sql() -> str:
+    from encore.schemas import INPUT_TABLES
+    parts = []
+    for t in ["song_catalog", "play_log", "log_lines", "known_users", "loaded_plays"]:
+        parts.append(f"SELECT '{t}' AS table_name, '*' AS column_name, count(*) AS n FROM {t}")
+        parts += [f"SELECT '{t}', '{c}', count({c}) FROM {t}"
+                  for c in INPUT_TABLES[t].fieldNames()]
+    return "\nUNION ALL\n".join(parts)
+
+
+COUNT_TABLE_ROWS_SQL = _column_counts_sql()

@@ -33,6 +33,7 @@ def local_session(cores: int = 8, checkpoint_dir: str = None, app: str = "encore
     """
     b = (SparkSession.builder.master(f"local[{cores}]").appName(app)
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.driver.memory", driver_memory)
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))
     for k, v in CLUSTER_CONF.items():
