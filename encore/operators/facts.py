@@ -10,8 +10,11 @@ from encore.schemas import FACT_VALUE_COLUMNS
 from encore.sinks.scratch import cut_lineage
 
 
-def fact_values(matched: DataFrame) -> DataFrame:
-    """The eight fact value columns of matched plays (everything but the row id)."""
+def fact_values(matched: DataFrame, keep=()) -> DataFrame:
+    """The eight fact value columns of matched plays (everything but the row id).
+
+    ``keep`` names extra columns of ``matched`` to carry along.
+    """
     return matched.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         user_id_long("userId").alias("user_id"),
@@ -19,6 +22,7 @@ def fact_values(matched: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     )
 
 
@@ -71,11 +75,12 @@ def fact_exact_distinct(matched: DataFrame) -> DataFrame:
     return fact_values(matched).distinct()
 
 
-def hourly_fact_values(matched: DataFrame) -> DataFrame:
+def hourly_fact_values(matched: DataFrame, keep=()) -> DataFrame:
     """Hourly fact: MD5 key of session and start second, int user and session ids.
 
     ``userId`` ``''`` gives NULL; any other text that is not a whole number, or
-    an id outside the int range, fails the load.
+    an id outside the int range, fails the load. ``keep`` names extra columns
+    of ``matched`` to carry along.
     """
     start = epoch_ms_to_timestamp("ts")
     return matched.select(
@@ -86,6 +91,7 @@ def hourly_fact_values(matched: DataFrame) -> DataFrame:
         F.col("sessionId").cast("int").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     )
 
 

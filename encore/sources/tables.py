@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from encore.functions.keys import strict_cast
 from encore.schemas import INPUT_TABLES, STAGED_SONGS
+from encore.sinks.scratch import cut_lineage
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,9 +24,37 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _case_unique(names) -> list:
+    """Column names made unique ignoring case: later spellings get a ``__2``, ``__3`` suffix."""
+    seen, out = {}, []
+    for n in names:
+        k = n.lower()
+        seen[k] = seen.get(k, 0) + 1
+        out.append(n if seen[k] == 1 else f"{n}__{seen[k]}")
+    return out
+
+
 def scan_json(spark: SparkSession, path) -> DataFrame:
-    """All JSON matching a path or glob, with the schema inferred from the data."""
-    return spark.read.json(path)
+    """All JSON matching a path or glob, with the schema inferred from the data.
+
+    Keys that differ only by case (``userId`` and ``userid``) become separate
+    columns; the later spellings are renamed with a numeric suffix. Such a scan
+    can only be resolved with case-sensitive names, so when keys clash it is
+    read and checkpointed under that setting, and the checkpointed frame (with
+    unique names) is what the caller gets. Lines that are not valid JSON land
+    in ``_corrupt_record``.
+    """
+    key = "spark.sql.caseSensitive"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        df = spark.read.json(path)
+        names = _case_unique(df.columns)
+        if names == df.columns:
+            return df
+        return cut_lineage(df.toDF(*names))
+    finally:
+        spark.conf.set(key, previous)
 
 
 def stage_catalog_json(spark: SparkSession, root: str) -> DataFrame:
