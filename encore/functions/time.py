@@ -8,7 +8,11 @@ time zone: the epoch is a ``TIMESTAMP_NTZ`` literal and seconds are added to it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a zone-less timestamp literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c):
@@ -22,7 +26,7 @@ def epoch_ms_to_timestamp(ms) -> Column:
     Only integer arithmetic is used, so any long value converts exactly.
     """
     m = _col(ms)
-    return F.timestamp_add("MILLISECOND", m - m % 1000, EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", m - m % 1000, epoch_ntz())
 
 
 def timestamp_text(ts) -> Column:
