@@ -5,9 +5,12 @@
 * :func:`hourly_run`     one hourly run: stage raw lines, append the hash-keyed fact,
   replace the dimensions, run the checks
 
-Each writes below a root folder given by the caller. Dimensions are written
-first and read back for the fact's catalog join, so the fact always matches
-the stored dimensions and the catalog is deduplicated once per run.
+Each writes below a root folder given by the caller. Survivor choices are
+deterministic, so the fact's catalog lookup is the same whether it is built
+from the catalog or from the stored dimensions. The lake build joins the
+computed dimensions (listing thousands of song folders again would cost more
+than recomputing them); the warehouse load joins the stored ones, as its fact
+step runs after the dimension loads.
 """
 
 from dataclasses import dataclass
@@ -63,13 +66,12 @@ def lake_build(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: st
     by year and month. Every write replaces, so a rerun gives the same tables.
     """
     plays = filter_plays(log)
-    write_partitioned(songs_dim(catalog, profile.dedup_songs), f"{root}/songs",
-                      list(profile.songs_partition_by))
-    replace_table(artists_dim(catalog), f"{root}/artists")
+    songs, artists = songs_dim(catalog, profile.dedup_songs), artists_dim(catalog)
+    write_partitioned(songs, f"{root}/songs", list(profile.songs_partition_by))
+    replace_table(artists, f"{root}/artists")
     replace_table(users_dim(plays), f"{root}/users")
     write_partitioned(time_dim(plays, profile.sunday), f"{root}/time", ["year", "month"])
-    lookup = song_lookup(_stored(spark, root, "songs", SONGS), _stored(spark, root, "artists",
-                                                                        ARTISTS))
+    lookup = song_lookup(songs, artists)
     matched = (match_exact(plays, lookup) if profile.match == "exact"
                else match_by_name(plays, lookup))
     facts = fact_values(matched)

@@ -1,6 +1,7 @@
 """Parquet writers: replace, append, folder partitions, bucketed and sorted tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.sources.tables import read_parquet
 
@@ -15,22 +16,44 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overwrite") -> None:
+def _cols(partition_by) -> list:
+    return [partition_by] if isinstance(partition_by, str) else list(partition_by)
+
+
+def _by_folder(df: DataFrame, cols, tasks: int = None) -> DataFrame:
+    """Rows range-partitioned on the folder columns plus a row hash, sorted within tasks.
+
+    Range partitioning balances tasks by sampled row counts, and the row hash
+    lets a folder value holding a large share of the rows span several tasks,
+    while most folders stay in one task and so receive one file. The task
+    count is explicit (default: the session's shuffle partitions), so adaptive
+    execution does not fold many small folders into a single writing task.
+    """
+    spark = df.sparkSession
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns]))
+    order = [*cols, "_spread"]
+    return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_spread")
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overwrite",
+                      tasks: int = None, max_records_per_file: int = None) -> None:
     """Writes ``df`` into one folder per value of ``partition_by``.
 
-    Rows are grouped on the partition columns first so each folder receives few
-    files, with a ``rebalance`` hint: adaptive execution splits a folder value
-    that holds a large share of the rows over several tasks and merges small
-    ones, instead of sending a hot value to one task.
+    See :func:`_by_folder` for how rows are spread over writing tasks.
+    ``max_records_per_file`` caps file size for very large folders.
     """
-    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    cols = _cols(partition_by)
+    writer = _by_folder(df, cols, tasks).write.mode(mode).partitionBy(*cols)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by, tasks: int = None) -> None:
     """Overwrites only the folder partitions present in ``df``; other partitions stay as they are."""
-    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.hint("rebalance", *cols).write.mode("overwrite")
+    cols = _cols(partition_by)
+    (_by_folder(df, cols, tasks).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
