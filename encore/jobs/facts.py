@@ -147,6 +147,17 @@ FROM p LEFT JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
   AND round(p.length) = round(c.duration)"""
 
 
+def fact_plays_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse fact: plays matched by title and artist name, distinct rows, then ids.
+
+    Rows equal in all eight value columns (NULLs equal) are kept once before
+    numbering, which also merges real repeats within one second.
+    """
+    _, _, lookup = catalog_dims(spark, data_dir)
+    matched = match_by_name(keep_plays(table(spark, data_dir, "play_log")), lookup)
+    return with_open_ids(fact_values(matched).distinct())
+
+
 def dense_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact-match fact numbered 0..n-1 in a fixed column order, repeatably."""
     return dense_ids(exact_fact(spark, data_dir), DENSE_ORDER)

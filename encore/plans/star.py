@@ -49,7 +49,9 @@ class Profile:
 
 
 DEFAULT = Profile()
-LAKE = Profile(songs_partition_by=("year", "artist_id"))
+# The lake layout numbers Sunday 1 and folders songs by year and artist; pass
+# ``dedup_songs=False`` to project every catalog record as the raw lake load does.
+LAKE = Profile(sunday=1, songs_partition_by=("year", "artist_id"))
 WAREHOUSE = Profile(match="name", distinct_fact=True)
 HOURLY = Profile(match="rounded")
 

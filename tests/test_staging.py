@@ -76,3 +76,18 @@ def test_line_numbers_survive_split_files(spark, scratch):
     finally:
         spark.conf.set(key, before)
     assert got == sorted(expected)
+
+
+def test_dated_files_are_selected_by_name(spark, scratch):
+    from encore.sources.dated import dated_paths, read_dated_logs
+    root = os.path.join(scratch, "dated")
+    for day, ts in (("2024-10-31", 1), ("2024-11-01", 2), ("2024-11-03", 3), ("2024-11-08", 4)):
+        path = os.path.join(root, day[:4], day[5:7], f"{day}-events.json")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write(f'{{"ts": {ts}, "page": "NextSong"}}\n')
+    got = sorted(r["ts"] for r in read_dated_logs(spark, root, "2024-11-01", "2024-11-07").collect())
+    assert got == [2, 3]
+    assert read_dated_logs(spark, root, "2025-01-01", "2025-01-02").count() == 0
+    assert dated_paths("r", "2024-12-31", "2025-01-01") == [
+        "r/2024/12/2024-12-31-events.json", "r/2025/01/2025-01-01-events.json"]
