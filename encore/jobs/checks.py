@@ -129,6 +129,12 @@ DIMENSION_SUITE = [
 
 
 def dimension_tables(spark: SparkSession, data_dir: str) -> dict:
+    """The four dimensions built from the catalog and the event log.
+
+    The checks of one dimension share its shuffle (Spark reuses the identical
+    exchange inside the report's single plan), so the log is read once per
+    dimension, not once per check.
+    """
     songs, artists, _ = catalog_dims(spark, data_dir)
     plays = filter_plays(table(spark, data_dir, "play_log"))
     return {"users": users_dim(plays), "songs": songs, "artists": artists,

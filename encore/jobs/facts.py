@@ -12,7 +12,6 @@ from encore.operators.events import filter_plays as keep_plays
 from encore.operators.facts import (DENSE_ORDER, dense_ids, fact_values, hourly_fact_values,
                                     with_open_ids, with_year_month)
 from encore.operators.matching import match_by_name, match_exact, match_rounded
-from encore.schemas import PLAY_LOG
 
 MATCH_COLUMNS = ["sessionId", "itemInSession", "ts", "song", "artist", "length", "song_id",
                  "artist_id"]
@@ -169,5 +168,3 @@ SELECT CAST(row_number() OVER (ORDER BY start_time ASC NULLS FIRST, user_id ASC
          session_id ASC NULLS FIRST, location ASC NULLS FIRST, user_agent ASC NULLS FIRST) - 1
          AS BIGINT) AS songplay_id, *
 FROM fact"""
-
-LOG_COLUMNS = PLAY_LOG.fieldNames()

@@ -9,17 +9,31 @@ from encore.jobs.common import (CATALOG_CTES, FACT_SQL_PREFIX, PLAYS_CTE, catalo
                                 exact_fact, plays, table)
 from encore.operators import reports as R
 from encore.operators.catalog import artist_name_conflicts as name_conflicts
-from encore.operators.catalog import repeated_song_ids
+from encore.operators.catalog import repeated_song_ids, song_lookup
+from encore.functions.keys import user_id_long
 from encore.operators.dimensions import time_dim, users_dim
 from encore.operators.events import filter_plays
 from encore.operators.facts import fact_values
 from encore.operators.matching import match_by_name, match_exact, match_rounded
 
 
+def matched_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly matched plays with user_id and the kept song's year and duration.
+
+    Under the exact rule a match's duration equals the play's length, and the
+    year rides along in the lookup, so no second join to songs is needed.
+    """
+    songs, artists, _ = catalog_dims(spark, data_dir)
+    lookup = song_lookup(songs, artists, extra=["year"])
+    matched = match_exact(filter_plays(table(spark, data_dir, "play_log")), lookup, ["year"])
+    return matched.where(F.col("song_id").isNotNull()).select(
+        user_id_long("userId").alias("user_id"), "song_id", "year",
+        F.col("length").alias("duration"))
+
+
 def listeners_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users played songs of each release decade (known years only)."""
-    songs, _, _ = catalog_dims(spark, data_dir)
-    return R.listeners_by_decade(exact_fact(spark, data_dir), songs)
+    return R.listeners_by_decade(matched_with_year(spark, data_dir))
 
 
 LISTENERS_BY_DECADE_SQL = FACT_SQL_PREFIX + """
@@ -31,14 +45,12 @@ WHERE s.year > 0 GROUP BY 1"""
 
 def approx_listeners_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """As listeners_by_decade with an approximate (HyperLogLog++, 1% rsd) listener count."""
-    songs, _, _ = catalog_dims(spark, data_dir)
-    return R.listeners_by_decade(exact_fact(spark, data_dir), songs, exact=False)
+    return R.listeners_by_decade(matched_with_year(spark, data_dir), exact=False)
 
 
 def short_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users played songs shorter than two minutes."""
-    songs, _, _ = catalog_dims(spark, data_dir)
-    return R.short_song_listeners(exact_fact(spark, data_dir), songs)
+    return R.short_song_listeners(matched_with_year(spark, data_dir))
 
 
 SHORT_SONG_LISTENERS_SQL = FACT_SQL_PREFIX + """

@@ -55,15 +55,19 @@ def artists_dim_hourly(catalog: DataFrame) -> DataFrame:
             .withColumn("longitude", whole_number("longitude")))
 
 
-def song_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """(song_id, artist_id, title, name, duration) for songs whose artist is known."""
+def song_lookup(songs: DataFrame, artists: DataFrame, extra=()) -> DataFrame:
+    """(song_id, artist_id, title, name, duration) for songs whose artist is known.
+
+    ``extra`` names further song columns (such as ``year``) to carry along, so
+    a report can use them without joining the songs dimension again.
+    """
     return (songs.join(artists.select("artist_id", "name"), "artist_id", "inner")
-            .select("song_id", "artist_id", "title", "name", "duration"))
+            .select("song_id", "artist_id", "title", "name", "duration", *extra))
 
 
-def catalog_lookup(catalog: DataFrame, dedup_songs: bool = True) -> DataFrame:
+def catalog_lookup(catalog: DataFrame, dedup_songs: bool = True, extra=()) -> DataFrame:
     """The match lookup straight from catalog records."""
-    return song_lookup(songs_dim(catalog, dedup=dedup_songs), artists_dim(catalog))
+    return song_lookup(songs_dim(catalog, dedup=dedup_songs), artists_dim(catalog), extra)
 
 
 def dedup_song_records(catalog: DataFrame) -> DataFrame:
@@ -91,7 +95,3 @@ def artist_name_conflicts(catalog: DataFrame) -> DataFrame:
     )
     return per_artist.where(F.size("names") >= 2).select("artist_id", "names", "records")
 
-
-def rounded_records(catalog: DataFrame) -> DataFrame:
-    """Raw records with the whole-second duration the rounded match rule compares."""
-    return catalog.withColumn("_duration_whole", whole_number("duration"))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.keys import play_hash_key, strict_cast
+from encore.functions.keys import play_hash_key, strict_cast, user_id_long
 from encore.functions.time import epoch_ms_to_timestamp
-from encore.functions.keys import user_id_long
 from encore.schemas import FACT_VALUE_COLUMNS
 from encore.sinks.scratch import cut_lineage
 
@@ -70,11 +69,6 @@ def dense_ids(df: DataFrame, order_cols, id_col: str = "songplay_id", start=0) -
     return numbered.select((start_col + F.col("_off") + F.col("_pos")).alias(id_col), *out_cols)
 
 
-def fact_exact_distinct(matched: DataFrame) -> DataFrame:
-    """Fact values with rows equal in all eight columns (NULLs equal) kept once."""
-    return fact_values(matched).distinct()
-
-
 def hourly_fact_values(matched: DataFrame, keep=()) -> DataFrame:
     """Hourly fact: MD5 key of session and start second, int user and session ids.
 

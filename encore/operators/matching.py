@@ -23,19 +23,25 @@ from encore.operators.catalog import catalog_lookup
 RULES = ("exact", "name", "rounded")
 
 
-def _attach(plays: DataFrame, lookup: DataFrame, pairs) -> DataFrame:
+def _attach(plays: DataFrame, lookup: DataFrame, pairs, carry=()) -> DataFrame:
     cond = [plays[p] == lookup[l] for p, l in pairs]
     joined = plays.join(lookup, cond, "left")
     return joined.select(*[plays[c] for c in plays.columns], lookup["_song_id"].alias("song_id"),
-                         lookup["_artist_id"].alias("artist_id"))
+                         lookup["_artist_id"].alias("artist_id"),
+                         *[lookup[f"_c_{c}"].alias(c) for c in carry])
 
 
-def match_exact(plays: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Plays with ids where title, kept artist name and duration agree exactly."""
+def match_exact(plays: DataFrame, lookup: DataFrame, carry=()) -> DataFrame:
+    """Plays with ids where title, kept artist name and duration agree exactly.
+
+    ``carry`` names extra lookup columns to attach (NULL for unmatched plays).
+    """
     lk = lookup.select(F.col("title").alias("_title"), F.col("name").alias("_name"),
                        F.col("duration").alias("_duration"),
-                       F.col("song_id").alias("_song_id"), F.col("artist_id").alias("_artist_id"))
-    return _attach(plays, lk, [("song", "_title"), ("artist", "_name"), ("length", "_duration")])
+                       F.col("song_id").alias("_song_id"), F.col("artist_id").alias("_artist_id"),
+                       *[F.col(c).alias(f"_c_{c}") for c in carry])
+    return _attach(plays, lk, [("song", "_title"), ("artist", "_name"), ("length", "_duration")],
+                   carry)
 
 
 def match_by_name(plays: DataFrame, lookup: DataFrame) -> DataFrame:

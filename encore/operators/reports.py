@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import month_start
 from encore.operators.events import late_rows
-
-HOURS_RANK_NOTE = "rank = 1 + number of groups with more listeners"
-
+from encore.sinks.scratch import cut_lineage
 
 def _listeners_and_plays(rows: DataFrame, group_cols, exact: bool = True) -> DataFrame:
     """Per group: distinct non-NULL user_id (exact or approximate) and row count."""
@@ -27,24 +25,24 @@ def _listeners_and_plays(rows: DataFrame, group_cols, exact: bool = True) -> Dat
         F.count("user_id").alias("listeners"), F.sum("_n").cast("bigint").alias("plays"))
 
 
-def matched_with_songs(fact: DataFrame, songs: DataFrame) -> DataFrame:
-    """Matched fact rows with their kept song's year and duration."""
-    return (fact.where(F.col("song_id").isNotNull())
-            .join(songs.select("song_id", "year", "duration"), "song_id", "inner"))
+def listeners_by_decade(rows: DataFrame, exact: bool = True) -> DataFrame:
+    """Per release decade of matched plays with a known song year (> 0): listeners and plays.
 
-
-def listeners_by_decade(fact: DataFrame, songs: DataFrame, exact: bool = True) -> DataFrame:
-    """Per release decade of matched songs with a known year (> 0): listeners and plays."""
-    rows = (matched_with_songs(fact, songs).where(F.col("year") > 0)
+    ``rows`` are matched plays carrying ``user_id`` and the kept song's ``year``.
+    """
+    rows = (rows.where(F.col("year") > 0)
             .withColumn("decade", (F.floor(F.col("year") / 10) * 10).cast("int")))
     out = _listeners_and_plays(rows, ["decade"], exact)
     return out.select("decade", "listeners", "plays") if exact else out.select(
         "decade", "plays", "listeners")
 
 
-def short_song_listeners(fact: DataFrame, songs: DataFrame, max_seconds: float = 120.0):
-    """Listeners and plays of matched songs shorter than ``max_seconds``."""
-    rows = matched_with_songs(fact, songs).where(F.col("duration") < max_seconds)
+def short_song_listeners(rows: DataFrame, max_seconds: float = 120.0):
+    """Listeners and plays of matched songs shorter than ``max_seconds``.
+
+    ``rows`` are matched plays carrying ``user_id`` and the song's ``duration``.
+    """
+    rows = rows.where(F.col("song_id").isNotNull() & (F.col("duration") < max_seconds))
     per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_user.agg(F.count("user_id").alias("listeners"),
                         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("plays"))
@@ -66,18 +64,19 @@ def song_monthly_trend(fact: DataFrame) -> DataFrame:
     """Matched plays per song and month over a gap-free month range, with the change.
 
     Each song with a matched play gets every month between the first and last
-    month of all matched plays (a month without plays counts 0). The range
-    bounds are one aggregate row; each song's months are generated from them.
+    month of all matched plays (a month without plays counts 0).
+
+    The per-song monthly counts (far fewer rows than plays) are checkpointed,
+    so the plays are scanned once; the range bounds are scalar subqueries over
+    that checkpoint and each song's months are generated from them.
     """
     matched = fact.where(F.col("song_id").isNotNull()).withColumn(
         "month", month_start("start_time"))
-    counts = matched.groupBy("song_id", "month").agg(F.count(F.lit(1)).alias("plays"))
-    bounds = counts.agg(F.min("month").alias("_lo"), F.max("month").alias("_hi")).first()
-    if bounds is None or bounds["_lo"] is None:
-        return counts.select("song_id", "month", "plays",
-                             F.lit(None).cast("bigint").alias("prev_plays"),
-                             F.lit(None).cast("bigint").alias("change")).limit(0)
-    months = F.sequence(F.lit(bounds["_lo"]), F.lit(bounds["_hi"]), F.expr("INTERVAL 1 MONTH"))
+    counts = cut_lineage(matched.groupBy("song_id", "month").agg(
+        F.count(F.lit(1)).alias("plays")))
+    lo = counts.agg(F.min("month")).scalar()
+    hi = counts.agg(F.max("month")).scalar()
+    months = F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))
     grid = counts.select("song_id").distinct().select("song_id", F.explode(months).alias("month"))
     full = grid.join(counts, ["song_id", "month"], "left").withColumn(
         "plays", F.coalesce("plays", F.lit(0)).cast("bigint"))
