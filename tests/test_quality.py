@@ -75,3 +75,23 @@ def test_suite_raises_at_first_failure_in_declared_order(spark):
     assert [r["passed"] for r in report.orderBy("seq").collect()] == [True, False, False]
     with pytest.raises(Q.DataCheckFailed, match="data check 2 failed"):
         Q.enforce(report)
+
+
+def test_conformance_fails_the_load_on_a_bad_value(spark):
+    from encore.jobs.staging import conform_events
+    from encore.schemas import PLAY_LOG
+    # Made-up rows: the second carries a user id that is not a number.
+    good = (None, "Logged In", "A", "F", 0, "B", 1.5, "free", "X", "PUT", "Home", None, 1, None,
+            200, 1000, "agent", "12", "2024/10/2024-10-01-events.json")
+    bad = good[:17] + ("12x",) + good[18:]
+    assert conform_events(spark.createDataFrame([good], PLAY_LOG)).first()["userId"] == 12
+    with pytest.raises(Exception):
+        conform_events(spark.createDataFrame([good, bad], PLAY_LOG)).collect()
+
+
+def test_command_line_lists_every_registered_job_module(capsys):
+    from encore.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"listeners_by_decade", "lake_star_build", "check_suite"} <= set(jobs)
+    main(["--list"])
+    assert "dim_users" in capsys.readouterr().out
