@@ -87,11 +87,8 @@ def write_clustered_tables(spark: SparkSession, data_dir: str, buckets: int = No
     fact_name, time_name = f"songplays_{suffix}", f"time_{suffix}"
     fact = table(spark, data_dir, "loaded_plays")
     time = time_dim_from_start_times(fact)
-    # One task per bucket, so each bucket is one sorted file.
-    write_clustered(fact.repartition(buckets, "start_time"), fact_name, root + "/songplays",
-                    buckets, "start_time")
-    write_clustered(time.repartition(buckets, "start_time"), time_name, root + "/time",
-                    buckets, "start_time")
+    write_clustered(fact, fact_name, root + "/songplays", buckets, "start_time")
+    write_clustered(time, time_name, root + "/time", buckets, "start_time")
     stored_fact, stored_time = spark.table(fact_name), spark.table(time_name)
     joined = stored_fact.join(stored_time, "start_time", "inner")
     return joined.select(*LOADED_PLAYS.fieldNames(), "hour", "day", "week", "month", "year",

@@ -57,15 +57,29 @@ def replace_partitions(df: DataFrame, path: str, partition_by, tasks: int = None
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
+def by_bucket(df: DataFrame, key: str, buckets: int, tasks: int = None) -> DataFrame:
+    """Rows range-partitioned on (bucket of ``key``, row hash) ahead of a bucketed write.
+
+    The bucket number is the one Spark's bucketing assigns, ``pmod(hash(key), buckets)``,
+    so each writing task covers a contiguous run of buckets and most buckets are
+    written by one task as one file. The row hash lets a bucket holding a large
+    share of the rows span several tasks instead of landing in one.
+    """
+    n = tasks or buckets
+    keyed = (df.withColumn("_bucket", F.pmod(F.hash(F.col(key)), F.lit(buckets)))
+             .withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns])))
+    return keyed.repartitionByRange(n, "_bucket", "_spread").drop("_bucket", "_spread")
+
+
 def write_clustered(df: DataFrame, table: str, path: str, buckets: int, key: str,
-                    sort_key: str = None) -> None:
+                    sort_key: str = None, tasks: int = None) -> None:
     """Stores ``df`` as a catalog table bucketed on ``key`` and sorted on ``sort_key``.
 
     Two tables bucketed on the join key with the same bucket count join
     without shuffling either side.
     """
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(sort_key or key)
-     .option("path", path).saveAsTable(table))
+    (by_bucket(df, key, buckets, tasks).write.mode("overwrite").bucketBy(buckets, key)
+     .sortBy(sort_key or key).option("path", path).saveAsTable(table))
 
 
 def round_trip(spark: SparkSession, df: DataFrame, path: str, schema, partition_by=None):

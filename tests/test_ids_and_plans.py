@@ -121,3 +121,19 @@ def test_hourly_rerun_adds_no_rows(spark, small, scratch):
     stored = spark.read.parquet(f"{scratch}/songplays")
     assert stored.count() == n
     assert first.rejected_lines > 0
+
+
+def test_bucketed_files_follow_spark_bucket_numbers(spark, scratch):
+    import os
+    from encore.sinks.parquet import write_clustered
+    # Made-up rows: one key holds most of them.
+    rows = [(1, i) for i in range(3000)] + [(k, k) for k in range(2, 200)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    write_clustered(df, "bucket_probe", f"{scratch}/probe", 4, "k", tasks=8)
+    files = [f for f in os.listdir(f"{scratch}/probe") if f.endswith(".parquet")]
+    ids = {f.split("_")[-1].split(".")[0] for f in files}
+    assert ids <= {"00000", "00001", "00002", "00003"}
+    assert spark.table("bucket_probe").count() == len(rows)
+    hot_bucket = spark.range(1).select(F.pmod(F.hash(F.lit(1)), F.lit(4))).first()[0]
+    hot_files = [f for f in files if f.split("_")[-1].split(".")[0] == f"{hot_bucket:05d}"]
+    assert len(hot_files) > 1
