@@ -15,11 +15,13 @@ values give NULL); string fields keep their decoded text, and a non-string
 value gives its JSON text. Lines that are empty, not valid JSON or not a single
 object give no row; :func:`quarantine` lists them with a reason.
 
-All parsing is done by Spark's JSON expressions (``from_json``,
-``get_json_object``, ``json_object_keys``) inside whole-stage code, never by
-Python per row.
+All parsing is done by Spark's JSON expressions (``from_json``, ``json_tuple``,
+``get_json_object``, ``json_object_keys``) in the JVM, never by Python per row,
+and each line is parsed as few times as the mode allows.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +33,7 @@ EVENT_NAMES = [n for n, _ in EVENT_FIELDS]
 DEFAULT_EVENT_PATHS = [f"$.{n}" for n in EVENT_NAMES]
 
 _KEYS = "_keys"
-_WRAPPED = "_wrapped"
+_ELEMENTS = "_elements"
 
 
 def _json_checks(lines: DataFrame) -> DataFrame:
@@ -40,13 +42,18 @@ def _json_checks(lines: DataFrame) -> DataFrame:
     ``json_object_keys`` is NULL unless the line is an object, but tolerates
     trailing text; parsing the line wrapped in ``[ ]`` as an array fails on
     any invalid JSON and yields more than one element for ``{..},{..}``.
+
+    Both come out of a one-row generator, so each is parsed once per line: a
+    filter on generated columns cannot be pushed below the generator, which
+    would otherwise inline (and repeat) the parses in every condition.
     """
     wrapped = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<string>")
-    return lines.withColumn(_KEYS, F.json_object_keys("line")).withColumn(_WRAPPED, wrapped)
+    probe = F.struct(F.json_object_keys("line").alias(_KEYS), F.size(wrapped).alias(_ELEMENTS))
+    return lines.select("*", F.inline(F.array(probe)))
 
 
-def _valid(c=None) -> Column:
-    return F.col(_WRAPPED).isNotNull() & (F.size(_WRAPPED) == 1)
+def _valid() -> Column:
+    return F.coalesce(F.col(_ELEMENTS) == 1, F.lit(False))
 
 
 def _is_object() -> Column:
@@ -88,12 +95,26 @@ def stage_ignorecase(lines: DataFrame) -> DataFrame:
                             for n in EVENT_NAMES})
 
 
+_TOP_LEVEL = re.compile(r"^\$\.([A-Za-z_][A-Za-z0-9_]*)$")
+
+
 def stage_by_paths(lines: DataFrame, paths=None) -> DataFrame:
-    """Typed events filled from an ordered list of JSON paths, one per event column."""
+    """Typed events filled from an ordered list of JSON paths, one per event column.
+
+    When every path names a top-level key (``$.key``), one ``json_tuple`` pulls
+    all of them from a single parse; other paths are read with
+    ``get_json_object``, one parse per path.
+    """
     paths = list(paths or DEFAULT_EVENT_PATHS)
     if len(paths) != len(EVENT_NAMES):
         raise ValueError(f"expected {len(EVENT_NAMES)} paths, got {len(paths)}")
     checked = _json_checks(lines).where(_is_object())
+    keys = [_TOP_LEVEL.match(p) for p in paths]
+    if all(keys):
+        aliases = [f"_p{i}" for i in range(len(paths))]
+        extracted = checked.select("log_file", "line_no", F.json_tuple(
+            F.col("line"), *[k.group(1) for k in keys]).alias(*aliases))
+        return _finish(extracted, {n: F.col(a) for n, a in zip(EVENT_NAMES, aliases)})
     return _finish(checked, {n: F.get_json_object("line", p) for n, p in zip(EVENT_NAMES, paths)})
 
 
