@@ -41,7 +41,7 @@ def exact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_values(exact_matched(spark, data_dir))
 
 
-# DuckDB reference SQL shared by the jobs' oracle queries: the deduplicated
+# DuckDB expected-result SQL shared by the jobs' oracle queries: the deduplicated
 # catalog, the lookup, the plays and the exact-match fact.
 CATALOG_CTES = """
 songs AS (

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return the same multiset of rows as DuckDB."""
+"""Every job that has expected-result SQL must return the same multiset of rows as DuckDB."""
 
 import pytest
 
@@ -28,6 +28,6 @@ def test_every_module_has_sql_checked_jobs():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS)
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert compare(job(spark, data_dir), data_dir, sql) == []
