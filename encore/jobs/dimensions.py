@@ -1,7 +1,6 @@
 """Dimension jobs: songs, artists, users and time, in the canonical, lake and hourly layouts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.jobs.common import CATALOG_CTES, PLAYS_CTE, catalog_dims, table
 from encore.operators import catalog as C

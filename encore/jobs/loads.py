@@ -5,7 +5,6 @@ checkpoint folder and returns a table read back from storage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.functions.time import epoch_ms_to_timestamp
 from encore.jobs.common import FACT_SQL_PREFIX, PLAYS_CTE, exact_fact, table

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from encore.functions.keys import user_id_long
 from encore.functions.time import file_date
@@ -30,8 +31,8 @@ from encore.operators.facts import (fact_values, hourly_fact_values, with_open_i
                                     with_year_month)
 from encore.operators.matching import match_by_name, match_exact, match_rounded
 from encore.schemas import (ARTISTS, ARTISTS_HOURLY, SONGPLAYS, SONGPLAYS_BY_MONTH,
-                            SONGPLAYS_HOURLY, SONGS, SONGS_HOURLY, STAGED_SONGS, TIME, TIME_HOURLY,
-                            USERS, USERS_HOURLY, EVENT_FIELDS)
+                            SONGPLAYS_HOURLY, SONGS, SONGS_HOURLY, STAGED_EVENTS, STAGED_SONGS, TIME,
+                            TIME_HOURLY, USERS, USERS_HOURLY, EVENT_FIELDS)
 from encore.sinks.parquet import replace_partitions, replace_table, write_partitioned
 from encore.sources import json_lines
 from encore.sources.tables import read_parquet
@@ -148,6 +149,9 @@ HOURLY_CHECKS = [
 ]
 HOURLY_FACT = T.StructType(SONGPLAYS_HOURLY.fields
                            + [T.StructField("file_date", T.DateType(), True)])
+QUARANTINE = T.StructType([T.StructField("log_file", T.StringType(), True),
+                           T.StructField("line_no", T.IntegerType(), True),
+                           T.StructField("reason", T.StringType(), True)])
 
 
 @dataclass
@@ -174,11 +178,15 @@ def hourly_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root:
     4. Checks: keys present and unique, user values allowed; the run raises
        :class:`encore.operators.quality.DataCheckFailed` at the first failure.
     """
-    staged, rejected = json_lines.stage_with_quarantine(lines)
-    replace_table(staged, f"{root}/staging_events")
-    replace_table(rejected, f"{root}/quarantine")
+    checked = json_lines.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged, rejected = json_lines.stage_with_quarantine(lines, checked)
+        replace_table(staged, f"{root}/staging_events")
+        replace_table(rejected, f"{root}/quarantine")
+    finally:
+        checked.unpersist()
     replace_table(catalog.select(*STAGED_SONGS.fieldNames()), f"{root}/staging_songs")
-    events = read_parquet(spark, f"{root}/staging_events", json_lines_schema())
+    events = read_parquet(spark, f"{root}/staging_events", STAGED_EVENTS)
     songs_stage = _stored(spark, root, "staging_songs", STAGED_SONGS)
     plays = filter_plays(events)
 
@@ -205,13 +213,3 @@ def hourly_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root:
     report = Q.enforce(Q.suite_report(tables, checks or HOURLY_CHECKS))
     n_rejected = _stored(spark, root, "quarantine", QUARANTINE).count()
     return HourlyResult(appended, n_rejected, report)
-
-
-QUARANTINE = T.StructType([T.StructField("log_file", T.StringType(), True),
-                           T.StructField("line_no", T.IntegerType(), True),
-                           T.StructField("reason", T.StringType(), True)])
-
-
-def json_lines_schema() -> T.StructType:
-    from encore.schemas import STAGED_EVENTS
-    return STAGED_EVENTS

@@ -133,9 +133,21 @@ def quarantine(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()).select("log_file", "line_no", "reason"))
 
 
-def stage_with_quarantine(lines: DataFrame):
-    """``(staged, rejected)`` for the ignore-case loader from one parse of the lines."""
-    checked = _json_checks(lines).withColumn("_reason", rejection_reason())
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their parse facts and rejection reason, ready to split into staged and rejected.
+
+    Persist it when both halves are written, so each line is parsed once.
+    """
+    return _json_checks(lines).withColumn("_reason", rejection_reason())
+
+
+def stage_with_quarantine(lines: DataFrame, checked: DataFrame = None):
+    """``(staged, rejected)`` for the ignore-case loader.
+
+    Pass ``checked`` (from :func:`checked_lines`, persisted) to derive both
+    halves from one parse of the lines.
+    """
+    checked = checked if checked is not None else checked_lines(lines)
     rejected = checked.where(F.col("_reason").isNotNull()).select(
         "log_file", "line_no", F.col("_reason").alias("reason"))
     good = checked.where(F.col("_reason").isNull())

@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from encore.functions.keys import play_hash_key, user_id_long
 from encore.functions.ordering import first_by
@@ -151,9 +152,13 @@ def start_line_staging(spark: SparkSession, landing: str, pattern: str, staged_p
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch, landing)
-        staged, rejected = json_lines.stage_with_quarantine(lines)
-        staged.write.mode("overwrite").parquet(f"{staged_path}/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        checked = json_lines.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            staged, rejected = json_lines.stage_with_quarantine(lines, checked)
+            staged.write.mode("overwrite").parquet(f"{staged_path}/batch={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        finally:
+            checked.unpersist()
 
     writer = raw.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
