@@ -1,6 +1,7 @@
 """Repeatable ids, physical-plan properties and rerun invariants."""
 
 import contextlib
+import hashlib
 import io
 
 import pytest
@@ -137,3 +138,38 @@ def test_bucketed_files_follow_spark_bucket_numbers(spark, scratch):
     hot_bucket = spark.range(1).select(F.pmod(F.hash(F.lit(1)), F.lit(4))).first()[0]
     hot_files = [f for f in files if f.split("_")[-1].split(".")[0] == f"{hot_bucket:05d}"]
     assert len(hot_files) > 1
+
+
+def test_hot_song_is_split_by_adaptive_skew_join(spark):
+    from encore.operators.matching import match_exact
+    # Made-up plays: one song gets a third of them; the rest are spread over many songs.
+    # Each row carries its own payload, as real plays do, so shuffle sizes reflect row counts.
+    hot = [("Hot", "A", 100.0, hashlib.md5(str(i).encode()).hexdigest()) for i in range(12000)]
+    cold = [(f"S{i % 3000}", "B", 100.0, hashlib.md5(str(-i).encode()).hexdigest())
+            for i in range(24000)]
+    plays = spark.createDataFrame(hot + cold, "song string, artist string, length double, "
+                                              "pad string")
+    songs = [("Hot", "A", 100.0, "SOHOT", "ARA")] + [
+        (f"S{i}", "B", 100.0, f"SO{i}", "ARB") for i in range(3000)]
+    lookup = spark.createDataFrame(songs, "title string, name string, duration double, "
+                                          "song_id string, artist_id string")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        matched = match_exact(plays.repartition(8), lookup)
+        counts = matched.groupBy("song_id").agg(F.count(F.lit(1)).alias("count"),
+                                                 F.max("pad").alias("last_pad"))
+        rows = {r["song_id"]: r["count"] for r in counts.collect()}
+        plan = _plan(counts)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert rows["SOHOT"] == 12000 and sum(rows.values()) == 36000
+    assert "SortMergeJoin(skew=true)" in plan
