@@ -25,6 +25,31 @@ CLUSTER_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, total_cores: int, target_bytes: int = 256 << 20) -> dict:
+    """Settings sized for one job's input on a cluster, on top of :data:`CLUSTER_CONF`.
+
+    * files are split into ``target_bytes`` scan tasks;
+    * the first shuffle of a stage starts with enough partitions for
+      ``target_bytes`` each (at least three waves of the cluster's cores), and
+      adaptive execution merges them down to what the data actually needs;
+    * a shuffle partition five times the median and above ``target_bytes`` is
+      split by the skew join.
+
+    For 100 TB of input on 4,000 cores this gives 409,600 initial partitions,
+    which adaptive execution coalesces after column pruning and map-side
+    aggregation shrink the shuffled data.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_bytes),
+    }
+
+
 def local_session(cores: int = 8, checkpoint_dir: str = None, app: str = "encore",
                   shuffle_partitions: int = None, driver_memory: str = "8g") -> SparkSession:
     """A local session with the cluster settings, no web UI, and a checkpoint folder.

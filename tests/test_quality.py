@@ -95,3 +95,11 @@ def test_command_line_lists_every_registered_job_module(capsys):
     assert {"listeners_by_decade", "lake_star_build", "check_suite"} <= set(jobs)
     main(["--list"])
     assert "dim_users" in capsys.readouterr().out
+
+
+def test_sized_conf_scales_partitions_with_input():
+    from encore.session import sized_conf
+    big = sized_conf(100 << 40, 4000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = sized_conf(1 << 20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
