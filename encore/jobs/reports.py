@@ -287,3 +287,35 @@ def _column_counts_sql() -> str:
 
 
 COUNT_TABLE_ROWS_SQL = _column_counts_sql()
+
+
+def plays_by_artist_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the artists people play come from: plays and listeners per artist home region."""
+    songs, artists, _ = catalog_dims(spark, data_dir)
+    located = R.artist_regions(artists)
+    lookup = songs.join(located, "artist_id", "inner").select(
+        "song_id", "artist_id", "title", "name", "duration", "region")
+    matched = match_exact(filter_plays(table(spark, data_dir, "play_log")), lookup, ["region"])
+    return R.plays_by_region(matched.where(F.col("song_id").isNotNull()).select(
+        user_id_long("userId").alias("user_id"), "region"))
+
+
+PLAYS_BY_ARTIST_REGION_SQL = FACT_SQL_PREFIX + """,
+located AS (
+  SELECT f.user_id, upper(regexp_extract(trim(regexp_replace(a.location, '\\s+', ' ', 'g')),
+                                         '[ ,]([A-Za-z]{2})$', 1)) AS code
+  FROM fact f JOIN artists a ON f.artist_id = a.artist_id)
+SELECT CASE WHEN code IS NULL OR code = '' THEN 'unknown' ELSE code END AS region,
+       count(DISTINCT user_id) AS listeners, count(*) AS plays
+FROM located GROUP BY 1"""
+
+
+def weekly_listening_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When people listen: plays and listeners per weekday (Sunday = 0) and UTC hour."""
+    return R.weekly_pattern(plays(spark, data_dir))
+
+
+WEEKLY_LISTENING_PATTERN_SQL = "WITH " + PLAYS_CTE + """
+SELECT CAST(dayofweek(start_time) AS INTEGER) AS weekday, CAST(hour(start_time) AS INTEGER) AS hour,
+       count(DISTINCT user_id) AS listeners, count(*) AS plays
+FROM plays GROUP BY 1, 2"""

@@ -7,7 +7,7 @@ one row per partition before any shuffle, then per group.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.time import month_start
@@ -167,3 +167,35 @@ def column_counts(name: str, df: DataFrame) -> DataFrame:
 
 def union_all(frames) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def location_region(location) -> Column:
+    """Region code of a free-text location such as ``Town, XX`` or `` Town XX ``.
+
+    Spaces are trimmed and runs of white space collapsed; a trailing
+    two-letter word (after a comma or space) is the region, upper-cased.
+    Anything else, including NULL and ``''``, gives ``unknown``.
+    """
+    text = F.trim(F.regexp_replace(location, r"\s+", " "))
+    code = F.upper(F.regexp_extract(text, r"[ ,]([A-Za-z]{2})$", 1))
+    return F.when(code == "", F.lit("unknown")).otherwise(code)
+
+
+def artist_regions(artists: DataFrame) -> DataFrame:
+    """(artist_id, name, region): each artist's region, computed once per artist, not per play."""
+    return artists.select("artist_id", "name",
+                          F.coalesce(location_region(F.col("location")),
+                                     F.lit("unknown")).alias("region"))
+
+
+def plays_by_region(rows: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per region; ``rows`` carry ``user_id`` and ``region``."""
+    return _listeners_and_plays(rows, ["region"]).select("region", "listeners", "plays")
+
+
+def weekly_pattern(plays: DataFrame, sunday: int = 0) -> DataFrame:
+    """Plays and distinct listeners per (weekday, hour) of the UTC play time."""
+    rows = (plays.withColumn("weekday", (F.dayofweek("start_time") - (1 - sunday)).cast("int"))
+            .withColumn("hour", F.hour("start_time").cast("int")))
+    return _listeners_and_plays(rows, ["weekday", "hour"]).select(
+        "weekday", "hour", "listeners", "plays")
