@@ -26,7 +26,11 @@ def fact_values(matched: DataFrame, keep=()) -> DataFrame:
 
 
 def with_open_ids(facts: DataFrame, id_col: str = "songplay_id") -> DataFrame:
-    """Adds a unique 64-bit row id; values depend on partitioning and are not repeatable."""
+    """Adds a unique 64-bit row id; values depend on partitioning and are not repeatable.
+
+    Apply it in the last stage before a write or a collect: a shuffle after it
+    would route rows by values that a rerun task may assign differently.
+    """
     return facts.select(F.monotonically_increasing_id().alias(id_col), *facts.columns)
 
 

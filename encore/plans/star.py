@@ -80,8 +80,9 @@ def lake_build(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: st
     facts = fact_values(matched)
     if profile.distinct_fact:
         facts = facts.distinct()
-    write_partitioned(with_year_month(with_open_ids(facts)), f"{root}/songplays",
-                      ["year", "month"])
+    # Ids are assigned in the writing tasks, after the last shuffle (see write_partitioned).
+    write_partitioned(with_year_month(facts), f"{root}/songplays", ["year", "month"],
+                      id_col="songplay_id")
     return _stored(spark, root, "songplays", SONGPLAYS_BY_MONTH)
 
 

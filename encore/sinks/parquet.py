@@ -37,14 +37,21 @@ def _by_folder(df: DataFrame, cols, tasks: int = None) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overwrite",
-                      tasks: int = None, max_records_per_file: int = None) -> None:
+                      tasks: int = None, max_records_per_file: int = None,
+                      id_col: str = None) -> None:
     """Writes ``df`` into one folder per value of ``partition_by``.
 
     See :func:`_by_folder` for how rows are spread over writing tasks.
-    ``max_records_per_file`` caps file size for very large folders.
+    ``max_records_per_file`` caps file size for very large folders. ``id_col``
+    adds a unique row id as the first column, assigned in the writing tasks
+    after the last shuffle: a task that reruns renumbers only its own rows,
+    which still cannot collide with another task's.
     """
     cols = _cols(partition_by)
-    writer = _by_folder(df, cols, tasks).write.mode(mode).partitionBy(*cols)
+    arranged = _by_folder(df, cols, tasks)
+    if id_col:
+        arranged = arranged.select(F.monotonically_increasing_id().alias(id_col), *df.columns)
+    writer = arranged.write.mode(mode).partitionBy(*cols)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
