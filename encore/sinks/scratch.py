@@ -12,16 +12,20 @@ from pyspark.storagelevel import StorageLevel
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the cluster names none."""
+    """The session's checkpoint folder.
+
+    Taken from the running context, else from ``spark.checkpoint.dir``. Only
+    when neither is set does it fall back to a folder under
+    ``spark.sql.warehouse.dir``, the shared table storage the cluster names.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every "
-                           "executor can reach")
+        if not d:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            d = f"{warehouse.rstrip('/')}/_encore_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
