@@ -54,7 +54,8 @@ def local_session(cores: int = 8, checkpoint_dir: str = None, app: str = "encore
                   shuffle_partitions: int = None, driver_memory: str = "8g") -> SparkSession:
     """A local session with the cluster settings, no web UI, and a checkpoint folder.
 
-    ``checkpoint_dir`` is only applied when the session has none yet.
+    ``checkpoint_dir`` is only applied when neither the running context nor
+    ``spark.checkpoint.dir`` names one.
     """
     b = (SparkSession.builder.master(f"local[{cores}]").appName(app)
          .config("spark.ui.enabled", "false")
@@ -65,6 +66,8 @@ def local_session(cores: int = 8, checkpoint_dir: str = None, app: str = "encore
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir
+        if configured:
+            spark.sparkContext.setCheckpointDir(configured)
     return spark
