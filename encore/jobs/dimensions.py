@@ -23,7 +23,7 @@ def dim_songs_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog record projected to the song columns, stored in year/artist_id folders."""
     songs = C.songs_dim(table(spark, data_dir, "song_catalog"), dedup=False)
     path = scratch_dir(spark, "dim_songs_lake") + "/songs"
-    return round_trip(spark, songs, path, SONGS, ["year", "artist_id"])
+    return round_trip(spark, songs, path, SONGS, ["year", "artist_id"], spread="range")
 
 
 DIM_SONGS_LAKE_SQL = "SELECT song_id, title, artist_id, year, duration FROM song_catalog"

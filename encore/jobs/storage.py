@@ -33,7 +33,7 @@ def write_partitioned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs written into year/artist_id folders, read back with the declared schema."""
     songs = songs_dim(table(spark, data_dir, "song_catalog"))
     return round_trip(spark, songs, scratch_dir(spark, "songs") + "/songs", SONGS,
-                      ["year", "artist_id"])
+                      ["year", "artist_id"], spread="range")
 
 
 def read_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,9 @@ def lake_build(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: st
     """
     plays = filter_plays(log)
     songs, artists = songs_dim(catalog, profile.dedup_songs), artists_dim(catalog)
-    write_partitioned(songs, f"{root}/songs", list(profile.songs_partition_by))
+    # Songs folders are many and small (one per year and artist in the lake layout): a
+    # range spread gives about one file per folder; the catalog is small to sample.
+    write_partitioned(songs, f"{root}/songs", list(profile.songs_partition_by), spread="range")
     replace_table(artists, f"{root}/artists")
     replace_table(users_dim(plays), f"{root}/users")
     write_partitioned(time_dim(plays, profile.sunday), f"{root}/time", ["year", "month"])

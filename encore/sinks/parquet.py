@@ -20,79 +20,102 @@ def _cols(partition_by) -> list:
     return [partition_by] if isinstance(partition_by, str) else list(partition_by)
 
 
-def _by_folder(df: DataFrame, cols, tasks: int = None) -> DataFrame:
-    """Rows range-partitioned on the folder columns plus a row hash, sorted within tasks.
-
-    Range partitioning balances tasks by sampled row counts, and the row hash
-    lets a folder value holding a large share of the rows span several tasks,
-    while most folders stay in one task and so receive one file. The task
-    count is explicit (default: the session's shuffle partitions), so adaptive
-    execution does not fold many small folders into a single writing task.
+def _by_folder(df: DataFrame, cols, spread: str = "rebalance", tasks: int = None) -> DataFrame:
+    """Arranges rows for a folder-partitioned write.
+
+    ``rebalance`` (default): rows are hashed on the folder columns and adaptive
+    execution sizes the writing tasks from the shuffled bytes, splitting a
+    folder value that holds a large share of the rows over several tasks and
+    merging small ones. It needs no extra pass over the input, so it suits
+    log-sized tables.
+
+    ``range``: rows are range-partitioned on the folder columns plus a row hash
+    into an explicit number of tasks (default: the session's shuffle
+    partitions). Each task covers a contiguous run of folders, so a table with
+    very many small folders (songs by year and artist) gets about one file per
+    folder from many tasks at once. Range bounds are sampled in a separate pass
+    over the input, so use it for catalog-sized inputs.
     """
-    spark = df.sparkSession
-    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spread == "rebalance":
+        return df.hint("rebalance", *cols)
+    if spread != "range":
+        raise ValueError("spread must be 'rebalance' or 'range'")
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns]))
     order = [*cols, "_spread"]
     return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_spread")
 
 
+def _with_ids(arranged: DataFrame, columns, id_col: str = None, id_start: int = 0) -> DataFrame:
+    """Fills ``id_col`` (first column) where it is NULL or absent with unique open ids."""
+    if not id_col:
+        return arranged
+    new_id = F.lit(id_start).cast("long") + F.monotonically_increasing_id()
+    if id_col in columns:
+        new_id = F.coalesce(F.col(id_col), new_id)
+    return arranged.select(new_id.alias(id_col), *[c for c in columns if c != id_col])
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overwrite",
-                      tasks: int = None, max_records_per_file: int = None,
-                      id_col: str = None) -> None:
+                      spread: str = "rebalance", tasks: int = None,
+                      max_records_per_file: int = None, id_col: str = None,
+                      id_start: int = 0) -> None:
     """Writes ``df`` into one folder per value of ``partition_by``.
 
-    See :func:`_by_folder` for how rows are spread over writing tasks.
+    ``spread`` chooses how rows reach writing tasks (see :func:`_by_folder`).
     ``max_records_per_file`` caps file size for very large folders. ``id_col``
-    adds a unique row id as the first column, assigned in the writing tasks
-    after the last shuffle: a task that reruns renumbers only its own rows,
-    which still cannot collide with another task's.
+    fills a unique row id (from ``id_start`` up, with gaps) as the first
+    column, assigned in the writing tasks after the last shuffle: a task that
+    reruns renumbers only its own rows, which cannot collide with another task's.
     """
     cols = _cols(partition_by)
-    arranged = _by_folder(df, cols, tasks)
-    if id_col:
-        arranged = arranged.select(F.monotonically_increasing_id().alias(id_col), *df.columns)
+    arranged = _with_ids(_by_folder(df, cols, spread, tasks), df.columns, id_col, id_start)
     writer = arranged.write.mode(mode).partitionBy(*cols)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by, tasks: int = None) -> None:
-    """Overwrites only the folder partitions present in ``df``; other partitions stay as they are."""
+def replace_partitions(df: DataFrame, path: str, partition_by, spread: str = "rebalance",
+                       tasks: int = None, id_col: str = None, id_start: int = 0) -> None:
+    """Overwrites only the folder partitions present in ``df``; other partitions stay as they are.
+
+    ``spread``, ``id_col`` and ``id_start`` work as in :func:`write_partitioned`.
+    """
     cols = _cols(partition_by)
-    (_by_folder(df, cols, tasks).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
+    arranged = _with_ids(_by_folder(df, cols, spread, tasks), df.columns, id_col, id_start)
+    (arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cols).parquet(path))
 
 
-def by_bucket(df: DataFrame, key: str, buckets: int, tasks: int = None) -> DataFrame:
-    """Rows range-partitioned on (bucket of ``key``, row hash) ahead of a bucketed write.
+def by_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Rows grouped by the bucket of ``key`` ahead of a bucketed write.
 
-    The bucket number is the one Spark's bucketing assigns, ``pmod(hash(key), buckets)``,
-    so each writing task covers a contiguous run of buckets and most buckets are
-    written by one task as one file. The row hash lets a bucket holding a large
-    share of the rows span several tasks instead of landing in one.
+    The bucket number is the one Spark's bucketing assigns, ``pmod(hash(key), buckets)``.
+    A rebalance on it sends each bucket to few writing tasks (few files per
+    bucket) while adaptive execution splits a bucket holding a large share of
+    the rows over several tasks; no extra pass over the input is needed.
     """
-    n = tasks or buckets
-    keyed = (df.withColumn("_bucket", F.pmod(F.hash(F.col(key)), F.lit(buckets)))
-             .withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns])))
-    return keyed.repartitionByRange(n, "_bucket", "_spread").drop("_bucket", "_spread")
+    keyed = df.withColumn("_bucket", F.pmod(F.hash(F.col(key)), F.lit(buckets)))
+    return keyed.hint("rebalance", "_bucket").drop("_bucket")
 
 
 def write_clustered(df: DataFrame, table: str, path: str, buckets: int, key: str,
-                    sort_key: str = None, tasks: int = None) -> None:
+                    sort_key: str = None) -> None:
     """Stores ``df`` as a catalog table bucketed on ``key`` and sorted on ``sort_key``.
 
     Two tables bucketed on the join key with the same bucket count join
     without shuffling either side.
     """
-    (by_bucket(df, key, buckets, tasks).write.mode("overwrite").bucketBy(buckets, key)
+    (by_bucket(df, key, buckets).write.mode("overwrite").bucketBy(buckets, key)
      .sortBy(sort_key or key).option("path", path).saveAsTable(table))
 
 
-def round_trip(spark: SparkSession, df: DataFrame, path: str, schema, partition_by=None):
+def round_trip(spark: SparkSession, df: DataFrame, path: str, schema, partition_by=None,
+               spread: str = "rebalance"):
     """Writes ``df`` (optionally into folder partitions) and reads it back with ``schema``."""
     if partition_by:
-        write_partitioned(df, path, partition_by)
+        write_partitioned(df, path, partition_by, spread=spread)
     else:
         replace_table(df, path)
     return read_parquet(spark, path, schema)

@@ -130,7 +130,16 @@ def test_bucketed_files_follow_spark_bucket_numbers(spark, scratch):
     # Made-up rows: one key holds most of them.
     rows = [(1, i) for i in range(3000)] + [(k, k) for k in range(2, 200)]
     df = spark.createDataFrame(rows, "k int, v int")
-    write_clustered(df, "bucket_probe", f"{scratch}/probe", 4, "k", tasks=8)
+    conf = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        write_clustered(df, "bucket_probe", f"{scratch}/probe", 4, "k")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     files = [f for f in os.listdir(f"{scratch}/probe") if f.endswith(".parquet")]
     ids = {f.split("_")[-1].split(".")[0] for f in files}
     assert ids <= {"00000", "00001", "00002", "00003"}
