@@ -36,7 +36,7 @@ _KEYS = "_keys"
 _ELEMENTS = "_elements"
 
 
-def _json_checks(lines: DataFrame) -> DataFrame:
+def _parse_facts(lines: DataFrame) -> DataFrame:
     """Adds the parse facts every mode needs: the object's keys and a strict validity probe.
 
     ``json_object_keys`` is NULL unless the line is an object, but tolerates
@@ -80,7 +80,7 @@ def _finish(objects: DataFrame, raw_values: dict) -> DataFrame:
 
 def stage_by_name(lines: DataFrame) -> DataFrame:
     """Typed events from JSON objects, keys matched to fields by exact, case-sensitive name."""
-    checked = _json_checks(lines).where(_is_object())
+    checked = _parse_facts(lines).where(_is_object())
     as_text = ", ".join(f"`{n}` string" for n in EVENT_NAMES)
     parsed = checked.withColumn("_obj", F.from_json("line", as_text))
     return _finish(parsed, {n: F.col("_obj").getField(n) for n in EVENT_NAMES})
@@ -88,7 +88,7 @@ def stage_by_name(lines: DataFrame) -> DataFrame:
 
 def stage_ignorecase(lines: DataFrame) -> DataFrame:
     """Typed events, keys matched to fields ignoring case; key-clash lines are rejected."""
-    checked = _json_checks(lines).where(_is_object() & ~_key_clash())
+    checked = _parse_facts(lines).where(_is_object() & ~_key_clash())
     lowered = F.transform_keys(F.from_json("line", "map<string,string>"), lambda k, v: F.lower(k))
     parsed = checked.withColumn("_map", lowered)
     return _finish(parsed, {n: F.try_element_at(F.col("_map"), F.lit(n.lower()))
@@ -108,7 +108,7 @@ def stage_by_paths(lines: DataFrame, paths=None) -> DataFrame:
     paths = list(paths or DEFAULT_EVENT_PATHS)
     if len(paths) != len(EVENT_NAMES):
         raise ValueError(f"expected {len(EVENT_NAMES)} paths, got {len(paths)}")
-    checked = _json_checks(lines).where(_is_object())
+    checked = _parse_facts(lines).where(_is_object())
     keys = [_TOP_LEVEL.match(p) for p in paths]
     if all(keys):
         aliases = [f"_p{i}" for i in range(len(paths))]
@@ -129,7 +129,7 @@ def rejection_reason() -> Column:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines staging rejects, with reason ``empty``, ``invalid_json``, ``not_object`` or ``key_clash``."""
-    return (_json_checks(lines).withColumn("reason", rejection_reason())
+    return (_parse_facts(lines).withColumn("reason", rejection_reason())
             .where(F.col("reason").isNotNull()).select("log_file", "line_no", "reason"))
 
 
@@ -138,7 +138,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
 
     Persist it when both halves are written, so each line is parsed once.
     """
-    return _json_checks(lines).withColumn("_reason", rejection_reason())
+    return _parse_facts(lines).withColumn("_reason", rejection_reason())
 
 
 def stage_with_quarantine(lines: DataFrame, checked: DataFrame = None):
