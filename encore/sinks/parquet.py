@@ -31,16 +31,19 @@ def _by_folder(df: DataFrame, cols, spread: str = "rebalance", tasks: int = None
 
     ``range``: rows are range-partitioned on the folder columns plus a row hash
     into an explicit number of tasks (default: the session's shuffle
-    partitions). Each task covers a contiguous run of folders, so a table with
-    very many small folders (songs by year and artist) gets about one file per
-    folder from many tasks at once. Range bounds are sampled in a separate pass
-    over the input, so use it for catalog-sized inputs.
+    partitions, and at least four per core, since such writes are dominated by
+    per-file cost). Each task covers a contiguous run of folders, so a table
+    with very many small folders (songs by year and artist) gets about one file
+    per folder from many tasks at once. Range bounds are sampled in a separate
+    pass over the input, so use it for catalog-sized inputs.
     """
     if spread == "rebalance":
         return df.hint("rebalance", *cols)
     if spread != "range":
         raise ValueError("spread must be 'rebalance' or 'range'")
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     4 * spark.sparkContext.defaultParallelism)
     keyed = df.withColumn("_spread", F.xxhash64(*[F.col(c) for c in df.columns]))
     order = [*cols, "_spread"]
     return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_spread")
