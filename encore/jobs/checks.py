@@ -9,6 +9,7 @@ from encore.jobs.common import CATALOG_CTES, PLAYS_CTE, catalog_dims, table
 from encore.operators import quality as Q
 from encore.operators.dimensions import time_dim, users_dim
 from encore.operators.events import filter_plays
+from encore.plans.star import HOURLY_CHECKS
 
 # (table, column) pairs that must hold at least one value.
 HAS_DATA_PAIRS = [("known_users", "user_id"), ("known_users", "first_name"),
@@ -113,19 +114,8 @@ SELECT 'no_plays_after_cutoff' AS check_name, observed, CAST(0 AS BIGINT) AS exp
             ELSE 'found ' || CAST(observed AS VARCHAR) || ' plays after cutoff' END AS message
 FROM c"""
 
-# The hourly load's ten dimension checks, in declared order.
-DIMENSION_SUITE = [
-    Q.SuiteCheck("users", "has_data", "user_id"),
-    Q.SuiteCheck("users", "unique", "user_id"),
-    Q.SuiteCheck("users", "value_set", "gender", GENDERS),
-    Q.SuiteCheck("users", "value_set", "level", LEVELS),
-    Q.SuiteCheck("songs", "has_data", "song_id"),
-    Q.SuiteCheck("songs", "unique", "song_id"),
-    Q.SuiteCheck("artists", "has_data", "artist_id"),
-    Q.SuiteCheck("artists", "unique", "artist_id"),
-    Q.SuiteCheck("time", "has_data", "start_time"),
-    Q.SuiteCheck("time", "unique", "start_time"),
-]
+# The hourly load's ten dimension checks, in declared order (the same list the load runs).
+DIMENSION_SUITE = HOURLY_CHECKS
 
 
 def dimension_tables(spark: SparkSession, data_dir: str) -> dict:
