@@ -12,7 +12,7 @@ The session's ``spark.checkpoint.dir`` must name shared storage on a cluster.
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from encore.jobs import checks, dimensions, facts, loads, reports, staging, storage
 
@@ -26,8 +26,9 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and \
+                    sig.return_annotation in (DataFrame, "DataFrame"):
                 jobs[name] = fn
     return jobs
 
