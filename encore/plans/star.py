@@ -54,7 +54,6 @@ DEFAULT = Profile()
 # ``dedup_songs=False`` to project every catalog record as the raw lake load does.
 LAKE = Profile(sunday=1, songs_partition_by=("year", "artist_id"))
 WAREHOUSE = Profile(match="name", distinct_fact=True)
-HOURLY = Profile(match="rounded")
 
 
 def _stored(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
