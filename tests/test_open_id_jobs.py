@@ -48,3 +48,26 @@ def test_append_by_position_keeps_stored_rows_and_adds_plays(spark, data_root):
            "FROM plays")
     assert compare(out.drop("songplay_id"), data_dir, sql) == []
     assert out.select("songplay_id").distinct().count() == out.count()
+
+
+def test_lake_build_without_song_dedup_gives_the_raw_lake_fact(spark, data_root, scratch):
+    from dataclasses import replace
+    from encore.jobs.common import table
+    from encore.plans import star
+    data_dir = f"{data_root}/sf0.001"
+    raw = replace(star.LAKE, dedup_songs=False)
+    built = star.lake_build(spark, table(spark, data_dir, "song_catalog"),
+                            table(spark, data_dir, "play_log"), scratch, raw)
+    lake = facts.fact_plays_lake(spark, data_dir)
+    assert built.drop("songplay_id").exceptAll(lake.drop("songplay_id")).count() == 0
+    assert lake.drop("songplay_id").exceptAll(built.drop("songplay_id")).count() == 0
+
+
+def test_command_line_stores_a_job_result(spark, data_root, scratch):
+    from encore.__main__ import main
+    from encore.jobs import dimensions
+    data_dir = f"{data_root}/sf0.001"
+    main(["dim_users", data_dir, "--out", f"{scratch}/users"])
+    stored = spark.read.parquet(f"{scratch}/users")
+    assert stored.exceptAll(dimensions.dim_users(spark, data_dir)).count() == 0
+    assert stored.count() == dimensions.dim_users(spark, data_dir).count()
