@@ -182,3 +182,16 @@ def test_hot_song_is_split_by_adaptive_skew_join(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert rows["SOHOT"] == 12000 and sum(rows.values()) == 36000
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_date_filter_prunes_fact_folders(spark, small, scratch):
+    from encore.plans.loads import FACT_BY_DATE
+    from encore.sinks.parquet import write_partitioned
+    fact = common.exact_fact(spark, small).withColumn("play_date", F.to_date("start_time"))
+    write_partitioned(fact.withColumn("songplay_id", F.lit(None).cast("long")),
+                      f"{scratch}/fact", "play_date", id_col="songplay_id")
+    stored = read_parquet(spark, f"{scratch}/fact", FACT_BY_DATE)
+    week = stored.where(F.col("play_date").between("2024-11-01", "2024-11-07"))
+    plan = _plan(week)
+    assert "PartitionFilters: [isnotnull(play_date" in plan
+    assert week.count() == fact.where(F.col("play_date").between("2024-11-01", "2024-11-07")).count()
