@@ -1,6 +1,8 @@
 """Event-log operators: keep plays, derive the typed play columns."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.keys import user_id_long
@@ -30,6 +32,19 @@ def select_by_file_date(log: DataFrame, first, last) -> DataFrame:
     return log.where(d.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
 
+def in_play_dates(first, last) -> Column:
+    """``ts`` falls on a UTC play date from ``first`` to ``last`` inclusive.
+
+    Stated as a range on the raw epoch milliseconds, so the scan can skip row
+    groups by their min/max statistics; it equals testing the date of the
+    whole-second start time.
+    """
+    lo = dt.datetime.combine(dt.date.fromisoformat(str(first)), dt.time(), dt.timezone.utc)
+    hi = dt.datetime.combine(dt.date.fromisoformat(str(last)) + dt.timedelta(days=1), dt.time(),
+                             dt.timezone.utc)
+    return (F.col("ts") >= int(lo.timestamp() * 1000)) & (F.col("ts") < int(hi.timestamp() * 1000))
+
+
 def late_rows(log: DataFrame) -> DataFrame:
     """Rows filed in a daily file dated after the UTC date of their own event time."""
     event_date = F.to_date(epoch_ms_to_timestamp("ts"))

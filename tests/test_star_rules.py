@@ -131,3 +131,9 @@ def test_hash_key_is_md5_of_session_and_start_text(catalog, log):
     text = f"{session}{start:%Y-%m-%d %H:%M:%S}"
     assert key == hashlib.md5(text.encode()).hexdigest()
     assert text == "102023-01-01 00:00:00"
+
+
+def test_play_date_range_on_raw_milliseconds(spark, log):
+    from encore.operators.events import in_play_dates
+    got = sorted(r["ts"] for r in log.where(in_play_dates("2023-01-02", "2023-01-31")).collect())
+    assert got == [1672617600000, 1672617660000, 1675209599999]
