@@ -97,11 +97,16 @@ def column_rules(df: DataFrame, table: str, not_null=(), max_length: Optional[in
 
 def orphan_count(child: DataFrame, child_column: str, parent: DataFrame, parent_table: str,
                  parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL key equals no parent key (parents deduplicated first)."""
+    """Child rows whose non-NULL key equals no parent key (parents deduplicated first).
+
+    Child rows are counted per key before the anti-join, so the join sees one
+    row per distinct key rather than one per fact row.
+    """
     keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = (child.select(F.col(child_column).alias("_k")).where(F.col("_k").isNotNull())
-               .join(keys, "_k", "left_anti"))
-    return orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
+    per_key = (child.select(F.col(child_column).alias("_k")).where(F.col("_k").isNotNull())
+               .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
+    orphans = per_key.join(keys, "_k", "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans")).select(
         F.lit(child_column).alias("child_column"), F.lit(parent_table).alias("parent_table"),
         F.lit(parent_column).alias("parent_column"),
         F.col("orphans").cast("bigint").alias("orphans"),

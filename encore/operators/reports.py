@@ -90,12 +90,15 @@ def song_monthly_trend(fact: DataFrame) -> DataFrame:
 def listener_demographics(plays: DataFrame, users: DataFrame) -> DataFrame:
     """Per (gender of the user's latest play, level at play time): listeners and plays.
 
-    Plays without a user id keep a NULL gender and still count as plays.
+    Plays are first counted per (user, level), combined map-side, so the join
+    to users carries about two rows per user instead of one per play. Plays
+    without a user id keep a NULL gender and still count as plays.
     """
-    rows = plays.select("user_id", "level").join(users.select("user_id", "gender"), "user_id",
-                                                 "left")
-    return _listeners_and_plays(rows, ["gender", "level"]).select(
-        "gender", "level", "listeners", "plays")
+    per_user = plays.groupBy("user_id", "level").agg(F.count(F.lit(1)).alias("_n"))
+    rows = per_user.join(users.select("user_id", "gender"), "user_id", "left")
+    return rows.groupBy("gender", "level").agg(
+        F.count("user_id").alias("listeners"), F.sum("_n").cast("bigint").alias("plays")
+    ).select("gender", "level", "listeners", "plays")
 
 
 def unmatched_reasons(unmatched: DataFrame, songs: DataFrame, lookup: DataFrame) -> DataFrame:
