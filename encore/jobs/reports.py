@@ -10,7 +10,7 @@ from encore.jobs.common import (CATALOG_CTES, FACT_SQL_PREFIX, PLAYS_CTE, catalo
 from encore.operators import reports as R
 from encore.operators.catalog import artist_name_conflicts as name_conflicts
 from encore.operators.catalog import repeated_song_ids, song_lookup
-from encore.functions.keys import user_id_long
+from encore.functions.keys import user_id_long, whole_number
 from encore.operators.dimensions import time_dim, users_dim
 from encore.operators.events import filter_plays
 from encore.operators.facts import fact_values
@@ -189,25 +189,31 @@ def match_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, lookup = catalog_dims(spark, data_dir)
 
     def summary(rule: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(F.lit(rule).alias("rule"), F.lit(None).cast("bigint").alias("plays"),
-                        F.count(F.lit(1)).alias("fact_rows"),
+        return rows.agg(F.lit(rule).alias("rule"), F.count(F.lit(1)).alias("fact_rows"),
                         F.count("song_id").alias("matched_rows"))
 
-    n_plays = log_plays.agg(F.lit(None).cast("string").alias("rule"),
-                            F.count(F.lit(1)).alias("plays"),
-                            F.lit(None).cast("bigint").alias("fact_rows"),
-                            F.lit(None).cast("bigint").alias("matched_rows"))
+    rounded_targets = catalog.select("title", "artist_name",
+                                     whole_number("duration").alias("_whole"))
+    rounded_plays = log_plays.withColumn("_length_whole", whole_number("length"))
     parts = [
-        summary("exact", match_exact(log_plays, lookup)),
-        summary("name", match_by_name(log_plays, lookup)),
+        R.rule_counts(log_plays, lookup, [("song", "title"), ("artist", "name"),
+                                          ("length", "duration")], "exact"),
+        R.rule_counts(log_plays, lookup, [("song", "title"), ("artist", "name")], "name"),
         summary("name_distinct", fact_values(match_by_name(log_plays, lookup)).distinct()),
-        summary("rounded", match_rounded(log_plays, catalog)),
-        n_plays,
+        R.rule_counts(rounded_plays, rounded_targets, [("song", "title"), ("artist", "artist_name"),
+                                                       ("_length_whole", "_whole")], "rounded"),
     ]
-    # Five one-row aggregates: spreading the play count over them is bounded work.
+    n_plays = log_plays.agg(F.count(F.lit(1)).alias("plays"))
+    per_rule = reduce(DataFrame.unionByName, [p.select("rule", "fact_rows", "matched_rows")
+                                              for p in parts])
+    # Four one-row aggregates and the play count: placing the count beside them is bounded work.
     everything = Window.partitionBy()
-    rows = reduce(DataFrame.unionByName, parts).withColumn(
-        "plays", F.max("plays").over(everything))
+    rows = per_rule.select("rule", F.lit(None).cast("bigint").alias("plays"), "fact_rows",
+                           "matched_rows").unionByName(
+        n_plays.select(F.lit(None).cast("string").alias("rule"), "plays",
+                       F.lit(None).cast("bigint").alias("fact_rows"),
+                       F.lit(None).cast("bigint").alias("matched_rows")))
+    rows = rows.withColumn("plays", F.max("plays").over(everything))
     return rows.where(F.col("rule").isNotNull()).select(
         "rule", F.col("plays").cast("bigint").alias("plays"),
         F.col("fact_rows").cast("bigint").alias("fact_rows"),

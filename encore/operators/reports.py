@@ -104,24 +104,44 @@ def listener_demographics(plays: DataFrame, users: DataFrame) -> DataFrame:
 def unmatched_reasons(unmatched: DataFrame, songs: DataFrame, lookup: DataFrame) -> DataFrame:
     """Why unmatched plays missed: ``no_title``, ``artist_differs`` or ``duration_differs``.
 
-    The probes are distinct keys (titles; title and artist-name pairs), so the
-    joins never fan out.
+    Unmatched plays are counted per (song, artist) first, and the probes are
+    distinct keys (titles; title and artist-name pairs), so the joins see one
+    row per pair and never fan out.
     """
+    per_pair = unmatched.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("_n"))
     titles = songs.select(F.col("title").alias("song")).distinct().withColumn("_t", F.lit(True))
     pairs = (lookup.select(F.col("title").alias("song"), F.col("name").alias("artist"))
              .distinct().withColumn("_p", F.lit(True)))
-    probed = (unmatched.select("song", "artist")
-              .join(titles, "song", "left").join(pairs, ["song", "artist"], "left"))
+    probed = per_pair.join(titles, "song", "left").join(pairs, ["song", "artist"], "left")
     reason = (F.when(F.col("_t").isNull(), F.lit("no_title"))
               .when(F.col("_p").isNull(), F.lit("artist_differs"))
               .otherwise(F.lit("duration_differs")))
-    per_pair = probed.groupBy(reason.alias("reason"), "song", "artist").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return per_pair.groupBy("reason").agg(
+    return probed.groupBy(reason.alias("reason")).agg(
         F.sum("_n").cast("bigint").alias("plays"),
         F.count_if(F.col("song").isNotNull() & F.col("artist").isNotNull()).alias("pairs"))
 
 
+def rule_counts(plays: DataFrame, targets: DataFrame, pairs, rule: str) -> DataFrame:
+    """(rule, fact_rows, matched_rows) of a left match rule, computed on distinct play keys.
+
+    Under a plain left equi-join a play yields max(1, m) rows, m of them
+    matched, where m is the number of target rows sharing its keys. Plays are
+    counted per key and targets per key, so the join runs on distinct keys
+    rather than on every play.
+    """
+    play_keys = [p for p, _ in pairs]
+    per_key = plays.groupBy(*play_keys).agg(F.count(F.lit(1)).alias("_plays"))
+    target = targets.groupBy(*[F.col(t).alias(p) for p, t in pairs]).agg(
+        F.count(F.lit(1)).alias("_m"))
+    cond = [per_key[p] == target[p] for p in play_keys]
+    joined = per_key.join(target, cond, "left").select(
+        per_key["_plays"], F.coalesce(target["_m"], F.lit(0)).alias("_m"))
+    return joined.agg(
+        F.lit(rule).alias("rule"),
+        F.sum(F.col("_plays") * F.greatest(F.col("_m"), F.lit(1))).cast("bigint").alias("fact_rows"),
+        F.sum(F.col("_plays") * F.col("_m")).cast("bigint").alias("matched_rows"))
+
+
 def late_log_report(log: DataFrame) -> DataFrame:
     """Per daily file: rows dated before the file's date, and the largest lag in days."""
     return late_rows(log).groupBy("log_file").agg(
