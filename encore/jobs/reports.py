@@ -14,7 +14,7 @@ from encore.functions.keys import user_id_long, whole_number
 from encore.operators.dimensions import time_dim, users_dim
 from encore.operators.events import filter_plays
 from encore.operators.facts import fact_values
-from encore.operators.matching import match_by_name, match_exact, match_rounded
+from encore.operators.matching import match_by_name, match_exact
 
 
 def matched_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
