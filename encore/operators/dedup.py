@@ -21,6 +21,13 @@ def keep_first(df: DataFrame, keys, order, columns=None) -> DataFrame:
     return picked.select(*keys, *[F.col("_first").getField(c).alias(c) for c in payload])
 
 
+def any_per_key(df: DataFrame, keys) -> DataFrame:
+    """One arbitrary row per key (``dropDuplicates``), for callers that do not need a
+    repeatable survivor; :func:`keep_first` fixes which row survives."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.dropDuplicates(keys)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column (NULL equal to NULL) kept once."""
     return df.distinct()

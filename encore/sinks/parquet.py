@@ -11,6 +11,16 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_sorted(df: DataFrame, path: str, sort_key, mode: str = "overwrite") -> None:
+    """Writes ``df`` with each file sorted on ``sort_key``, so readers skip row groups by min/max.
+
+    For tables that only carry a sort key (events by page, users by last name,
+    artists by name); no shuffle is added.
+    """
+    keys = [sort_key] if isinstance(sort_key, str) else list(sort_key)
+    df.sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Appends ``df`` to the table at ``path``; never clears or deduplicates."""
     df.write.mode("append").parquet(path)

@@ -103,3 +103,22 @@ def test_sized_conf_scales_partitions_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = sized_conf(1 << 20, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_any_per_key_keeps_one_row_per_key(spark):
+    from encore.operators.dedup import any_per_key
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")],
+                               "k int, v string")
+    keys = [r["k"] for r in any_per_key(df, "k").collect()]
+    assert sorted(keys, key=lambda k: (k is None, k or 0)) == [1, 2, None]
+
+
+def test_sorted_write_orders_each_file(spark, scratch):
+    import pyarrow.parquet as pq
+    import glob
+    from encore.sinks.parquet import write_sorted
+    df = spark.createDataFrame([(f"n{i % 97:03d}", i) for i in range(2000)], "name string, i int")
+    write_sorted(df.repartition(4), f"{scratch}/sorted", "name")
+    for f in glob.glob(f"{scratch}/sorted/*.parquet"):
+        names = pq.read_table(f, columns=["name"])["name"].to_pylist()
+        assert names == sorted(names)
