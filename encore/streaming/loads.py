@@ -29,6 +29,7 @@ from encore.functions.ordering import first_by
 from encore.functions.time import epoch_ms_to_timestamp
 from encore.operators.dimensions import LATEST_USER_ORDER, USER_COLUMNS, time_dim_from_start_times
 from encore.operators.events import filter_plays
+from encore.operators.catalog import catalog_lookup
 from encore.operators.matching import match_exact
 from encore.schemas import PLAY_LOG, TIME
 from encore.sources import json_lines
@@ -62,13 +63,25 @@ def stream_fact_rows(events: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("userAgent").alias("user_agent"))
 
 
+def stored_lookup(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:
+    """Stores the exact-match lookup once and returns it as read back.
+
+    A stream-static join evaluates its static side for every micro-batch;
+    a stored lookup makes that a small Parquet read instead of a dedup of the
+    whole catalog each time.
+    """
+    catalog_lookup(catalog).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def start_play_append(spark: SparkSession, landing: str, lookup: DataFrame, fact_path: str,
                       checkpoint: str, available_now: bool = True, interval: str = "1 minute",
                       max_files_per_trigger: int = None):
     """Appends each newly landed log file's matched plays to a Parquet fact, exactly once.
 
     The catalog lookup is a static frame joined to every micro-batch (a
-    stream-static left join, so unmatched plays stay with NULL ids).
+    stream-static left join, so unmatched plays stay with NULL ids); pass the
+    frame from :func:`stored_lookup`.
     """
     facts = stream_fact_rows(read_log_stream(spark, landing,
                                              max_files_per_trigger=max_files_per_trigger),
