@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.sinks.scratch import cut_lineage
+from encore.sinks.scratch import cut_lineage, scratch_dir
 
 #: Text handled at once inside a task, so memory follows this bound and not the batch's row count.
 SLICE_CHARS = 4_000_000
@@ -17,6 +17,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Writes rows to a new table in the shared folder and reads it: compact, and safe from lost executors."""
+    path = scratch_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def free_name(columns, wanted: str) -> str:
     """``wanted``, with underscores put before it until no given column has that name."""
     taken = {c.lower() for c in columns}

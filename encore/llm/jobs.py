@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from encore.llm.bpe import round_trip
 from encore.llm.common import read_table
 from encore.llm.exact_dedup import exact_groups
+from encore.llm.line_dedup import dedup_lines
+from encore.llm.ngram_join import Similarity, similar_groups
 from encore.llm.packing import pack, tokenize
 from encore.llm.quality import quality
 from encore.llm.sharding import assign_shards
 from encore.llm.token_counts import count_tokens
+from encore.llm.toxicity import score, train
+from encore.llm.web_archive import read_archives, write_archives
+from encore.sinks.scratch import scratch_dir
+
+#: Score from which a document counts as toxic.
+TOXIC_FROM = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -66,3 +74,42 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = assign_shards(rows, ["doc_id", "size", "text_crc32"], 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) of the labelled documents that are not held out for measuring accuracy."""
+    own = labels.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("label"))
+    return (documents.select("doc_id", "text").where(~held_out("doc_id"))
+            .join(own, F.col("doc_id") == F.col("labelled_id"))
+            .select("text", F.col("label").alias("toxic")))
+
+
+def held_out(id_column: str):
+    """Whether a document belongs to the third whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; ``held_out`` marks rows whose labels were not learned from."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train(training_rows(documents, read_table(spark, data_dir, "labels")))
+    return score(documents, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand in the corpus before it, and the words it lost."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's 3-word shingle count and its group of documents 90 % alike."""
+    return similar_groups(read_table(spark, data_dir, "documents"), Similarity(width=3, percent=90))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC packages in the shared folder and reads every record back."""
+    pages = read_table(spark, data_dir, "pages")
+    records = read_archives(write_archives(pages, scratch_dir(spark, "archives")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
