@@ -39,8 +39,9 @@ def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
                        F.regexp_replace("original", IGNORED, "").alias("bare"))
 
     chunks = bare.select(F.explode(_chunks(F.col("bare"))).alias("chunk")).distinct()
-    shared = (chunks.groupBy(F.xxhash64("chunk").alias("chunk_id")).count()
-              .where("count > 1").select("chunk_id"))
+    # Stored, so that the chunks are moved only this once.
+    shared = cut_lineage(chunks.groupBy(F.xxhash64("chunk").alias("chunk_id")).count()
+                         .where("count > 1").select("chunk_id"))
 
     # Stored once: everything after this works on identifiers, not on texts.
     recipes = cut_lineage(bare.select(
