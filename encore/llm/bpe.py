@@ -174,11 +174,10 @@ def decode_ids(spark: SparkSession, rank_file: str, pattern: str = PATTERN):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        encoder, flat, ends = _encoder(name, pattern), ids.flatten().to_numpy().tolist(), 0
-        out = []
+        encoder, flat, start, out = _encoder(name, pattern), ids.flatten().to_numpy(), 0, []
         for length in ids.value_lengths().fill_null(0).to_pylist():
-            out.append(encoder.decode(flat[ends:ends + length]))
-            ends += length
+            out.append(encoder.decode(flat[start:start + length].tolist()))
+            start += length
         return pa.array(out, type=pa.binary())
 
     return decode
