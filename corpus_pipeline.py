@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.common import free_name, read_table, stored
-from encore.llm.jobs import TOXIC_FROM, tokenizer_file, training_rows
+from encore.llm.jobs import TOXIC_FROM, held_out, tokenizer_file
 from encore.llm.line_dedup import dedup_lines
 from encore.llm.ngram_join import Similarity, similar_groups
 from encore.llm.packing import pack, tokenize
@@ -27,7 +27,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score as toxic go; the model learns from the ``labels`` table."""
-    model = train(training_rows(docs, read_table(spark, sf_dir, "labels")))
+    model = train(docs, read_table(spark, sf_dir, "labels").where(~held_out("doc_id")))
     mark = free_name(docs.columns, "score")
     return score(docs, model, score_column=mark).where(F.col(mark) < TOXIC_FROM).drop(mark)
 

@@ -76,14 +76,6 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
-def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of the labelled documents that are not held out for measuring accuracy."""
-    own = labels.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("label"))
-    return (documents.select("doc_id", "text").where(~held_out("doc_id"))
-            .join(own, F.col("doc_id") == F.col("labelled_id"))
-            .select("text", F.col("label").alias("toxic")))
-
-
 def held_out(id_column: str):
     """Whether a document belongs to the third whose labels are never learned from."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 3 == 1, F.lit(False))
@@ -92,7 +84,7 @@ def held_out(id_column: str):
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; ``held_out`` marks rows whose labels were not learned from."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = train(training_rows(documents, read_table(spark, data_dir, "labels")))
+    model = train(documents, read_table(spark, data_dir, "labels").where(~held_out("doc_id")))
     return score(documents, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -127,18 +127,19 @@ def linear_classifier(features: np.ndarray, labels: np.ndarray, steps: int = 300
     return weights[:-1], float(weights[-1])
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-          sample_rows: int = 12_000, most_patterns: int = 300) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          label_column: str = "toxic", sample_rows: int = 12_000, most_patterns: int = 300) -> ToxicityModel:
     """Fits the voters, the label model and the classifier.
 
-    The fit uses a repeatable sample of about ``sample_rows`` labelled rows,
-    chosen by a hash of the text; only the sample's votes reach the driver. Rows
-    without a text or a label are left out. Without any labelled row the stated
-    lexicon alone decides.
+    The fit uses at most ``sample_rows`` labels, chosen by a hash of the id. They
+    are chosen before any text is read and so few that they are sent to every
+    task: no text is moved, and only votes reach the driver. Rows without an id,
+    a text or a label are left out. Without any label the stated lexicon decides.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("long").alias("toxic")).dropna()
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = (labels.select(F.col(id_column).alias("labelled"), F.col(label_column).cast("long").alias("toxic"))
+              .dropna().orderBy(F.xxhash64("labelled"), "labelled").limit(sample_rows))
+    sample = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
+              .join(F.broadcast(chosen), F.col("id") == F.col("labelled")).select("text", "toxic"))
     words = {word: i for i, word in enumerate(LEXICON)}
     patterns, voters = defaultdict(list), len(words)
     for beginning, least in find_patterns(sample, most_patterns):
