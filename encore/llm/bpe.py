@@ -24,7 +24,7 @@ from encore.llm.common import slices
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NONE = np.int64(1) << np.int64(62)
 #: Cells of the trees built at once, and pieces remembered by a task.
-CELLS, REMEMBERED = 1 << 17, 600_000
+CELLS, REMEMBERED = 1 << 17, 1_000_000
 
 
 class BytePairs:
@@ -99,11 +99,12 @@ class BytePairs:
             after[rows, at] = following
             before[rows, following] = at
             before[rows, width] = width
-            self._set(tree, rows, gone, np.full(len(rows), NONE), width)
-            self._set(tree, rows, at, self._keys(rank, token[rows, following], at, width), width)
             inner = previous < width
             some, place = rows[inner], previous[inner]
-            self._set(tree, some, place, self._keys(token[some, place], rank[inner], place, width), width)
+            self._set(tree, np.concatenate([rows, rows, some]), np.concatenate([gone, at, place]), self._keys(
+                np.concatenate([np.full(len(rows), -1), rank, token[some, place]]),
+                np.concatenate([rank, token[rows, following], rank[inner]]),
+                np.concatenate([gone, at, place]), width), width)
             rows = rows[tree[rows, 1] < NONE]
         kept = token[:, :width] >= 0
         ids = token[:, :width][kept].astype("<u4").tobytes()
@@ -113,23 +114,25 @@ class BytePairs:
     @staticmethod
     def _set(tree, rows, places, values, width):
         """Updates one leaf of each tree and the ranges above it."""
-        node = places + width
-        tree[rows, node] = values
+        flat, base, node = tree.reshape(-1), rows * tree.shape[1], places + width
+        flat[base + node] = values
         while width > 1:
+            left = base + (node & -2)
             node = node >> 1
-            tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+            flat[base + node] = np.minimum(flat[left], flat[left + 1])
             width >>= 1
 
     def encode(self, texts: list) -> list:
         """Token ids of each text, as little-endian unsigned 32-bit values."""
         split = [self.split(text) if text else [] for text in texts]
         fresh = list({piece for pieces in split for piece in pieces if piece not in self.known})
-        if len(self.known) + len(fresh) > REMEMBERED:
-            self.known = {}
-            fresh = list({piece for pieces in split for piece in pieces})
-        self.known.update(zip(fresh, self.merge([p.encode("utf-8", "surrogatepass") for p in fresh])))
+        merged = zip(fresh, self.merge([p.encode("utf-8", "surrogatepass") for p in fresh]))
         known = self.known
-        return [b"".join([known[piece] for piece in pieces]) for pieces in split]
+        if len(known) < REMEMBERED:
+            known.update(merged)
+            return [b"".join([known[piece] for piece in pieces]) for pieces in split]
+        new = dict(merged)
+        return [b"".join([known.get(piece) or new[piece] for piece in pieces]) for pieces in split]
 
     def decode(self, ids) -> bytes:
         tokens = self.tokens
