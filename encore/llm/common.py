@@ -24,6 +24,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def sent_if_small(rows: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Marks stored, narrow rows for a broadcast join when they are counted to be ``limit`` at most.
+
+    With more rows the join shuffles both sides. Either way texts on the other
+    side are right; below the limit they don't move.
+    """
+    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
+
+
 def free_name(columns, wanted: str) -> str:
     """``wanted``, with underscores put before it until no given column has that name."""
     taken = {c.lower() for c in columns}

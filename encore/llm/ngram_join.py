@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.common import (LOWER_ASCII, connected_components, hash_windows, hash_words, scramble,
-                               slices, stored)
+                               sent_if_small, slices, stored)
 
 BLOCK_ROWS = 4_000
 #: Partitions tried for a set that leaves too many parts of the one before empty.
@@ -211,7 +211,7 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
     leaders = (members.where("pieces > 1 and id = leader")
                .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))))
     searched = members.where("pieces = 1 or id != leader").unionByName(leaders).withColumn("asks", F.lit(False))
-    links = stored(_search(texts, searched, similarity), "links")
+    links = stored(_search(texts, stored(searched, "searched"), similarity), "links")
     loose = links.where("b is null").select(F.col("a").alias("id"))
     if not loose.isEmpty():
         # Documents of a divided block that didn't link to its leader also ask in the other pieces.
@@ -219,7 +219,7 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
                   .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
                   .where("piece != own").drop("own").withColumn("asks", F.lit(True)))
         again = members.where("pieces > 1").withColumn("asks", F.lit(False)).unionByName(asking)
-        links = links.unionByName(_search(texts, again, similarity))
+        links = links.unionByName(_search(texts, stored(again, "asking"), similarity))
     groups = connected_components(links.where("b is not null").select("a", "b").unionByName(copies))
     return (profiles.select("id", "n").join(groups, F.col("id") == F.col("node"), "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
@@ -244,5 +244,5 @@ def _search(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Dat
         return pd.DataFrame({"a": pd.Series([a for a, _ in found], dtype="Int64"),
                              "b": pd.Series([b for _, b in found], dtype="Int64")})
 
-    return (texts.join(members, "id").groupBy("block", "piece")
+    return (texts.join(sent_if_small(members), "id").groupBy("block", "piece")
             .applyInPandas(search, "a long, b long"))
