@@ -8,7 +8,7 @@ similar documents. The last stage packs what is left into training sequences.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import free_name, read_table, stored
+from encore.llm.common import free_name, read_table, sent_if_small, stored
 from encore.llm.jobs import TOXIC_FROM, held_out, tokenizer_file
 from encore.llm.line_dedup import dedup_lines
 from encore.llm.ngram_join import Similarity, similar_groups
@@ -47,8 +47,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group stays, the one with the smallest id; documents without an id stay."""
     groups = similar_groups(docs, Similarity(width=5, percent=80))
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "similar")
+    return docs.join(sent_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import free_name, hash_words, slices
+from encore.llm.common import free_name, hash_words, sent_if_small, slices, stored
 from encore.sinks.scratch import cut_lineage
 
 #: Lines under the rolling hash, and how many lines a chunk has on average.
@@ -88,11 +88,12 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     repeated = (placed.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"))
                 .where("low != high").select("hash"))
     repeated = cut_lineage(repeated)
-    candidates = cut_lineage(placed.join(repeated, "hash", "left_semi"))
-    first = cut_lineage(candidates.groupBy("text").agg(F.min(place).alias("first")))
+    candidates = stored(placed.join(sent_if_small(repeated), "hash", "left_semi"), "chunks")
+    first = stored(candidates.groupBy("text").agg(F.min(place).alias("first")), "first-chunks")
     extra = (candidates.join(first, "text").where(F.struct("id", "key", "place") != F.col("first"))
              .select("id", "key", "place", "words"))
-    removals = extra.groupBy("id", "key").agg(F.sort_array(F.collect_set(F.struct("place", "words"))).alias(spot))
+    removals = sent_if_small(stored(extra.groupBy(F.col("id").alias(f"{key}_id"), F.col("key").alias(f"{key}_of")).agg(
+        F.sort_array(F.collect_set(F.struct("place", "words"))).alias(spot)), "repeats"))
 
     @F.pandas_udf("text string, words long")
     def without(text: pd.Series, cut: pd.Series, removals: pd.Series) -> pd.DataFrame:
@@ -101,8 +102,7 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
 
     left = free_name(documents.columns, "left")
     joined = (documents.withColumn(key, F.xxhash64(text_column))
-              .join(removals.select(F.col("id").alias(f"{key}_id"), F.col("key").alias(f"{key}_of"), spot),
-                    (F.col(id_column) == F.col(f"{key}_id")) & (F.col(key) == F.col(f"{key}_of")), "left"))
+              .join(removals, (F.col(id_column) == F.col(f"{key}_id")) & (F.col(key) == F.col(f"{key}_of")), "left"))
     cut = joined.withColumn(left, F.when(F.col(spot).isNotNull(), without(
         F.col(text_column), chunks(F.when(F.col(spot).isNotNull(), F.col(text_column)), passage_words), spot)))
     kept = F.when(F.col(left).isNotNull(), F.col(f"{left}.text")).otherwise(F.col(text_column))
