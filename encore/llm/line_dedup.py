@@ -11,6 +11,7 @@ that short common lines stay.
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,20 +46,28 @@ def chunk_lines(text: str, hashes: np.ndarray, words: np.ndarray, passage_words:
     return [("\n".join(lines[a:b]), int(words[a:b].sum())) for a, b in zip(starts, ends)]
 
 
+def cut_texts(texts: list, passage_words: int):
+    """For each text, its (chunk text, word count) pairs; none for NULL."""
+    for start, end in slices(texts):
+        lines = [(t or "").split("\n") for t in texts[start:end]]
+        hashes, edges = hash_words(lines)
+        for i, own in enumerate(lines):
+            words = np.array([len(line.split()) for line in own])
+            yield [] if texts[start + i] is None else chunk_lines(
+                texts[start + i], hashes[edges[i]:edges[i + 1]], words, passage_words)
+
+
 def chunks(text_column, passage_words: int = PASSAGE_WORDS):
-    """The chunks of a text column: array<struct<text, words>>; none for NULL."""
-    @F.pandas_udf("array<struct<text string, words int>>")
-    def cut(text: pd.Series) -> pd.Series:
-        texts, out = text.tolist(), []
-        for start, end in slices(texts):
-            lines = [(t or "").split("\n") for t in texts[start:end]]
-            hashes, edges = hash_words(lines)
-            for i, own in enumerate(lines):
-                counts = np.array([len(line.split()) for line in own])
-                out.append([] if texts[start + i] is None else [
-                    {"text": t, "words": w} for t, w in
-                    chunk_lines(texts[start + i], hashes[edges[i]:edges[i + 1]], counts, passage_words)])
-        return pd.Series(out, dtype=object)
+    """The chunks of a text column: array<struct<text, words>>."""
+    @F.arrow_udf("array<struct<text string, words int>>")
+    def cut(text: pa.Array) -> pa.Array:
+        texts, words, ends = [], [], [0]
+        for found in cut_texts(text.to_pylist(), passage_words):
+            texts += [t for t, _ in found]
+            words += [w for _, w in found]
+            ends.append(len(texts))
+        flat = pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(words, pa.int32())], ["text", "words"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     return cut(text_column)
 
@@ -96,15 +105,16 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
         F.sort_array(F.collect_set(F.struct("place", "words"))).alias(spot)), "repeats"))
 
     @F.pandas_udf("text string, words long")
-    def without(text: pd.Series, cut: pd.Series, removals: pd.Series) -> pd.DataFrame:
-        rows = [remove(t, c, r, passage_words) for t, c, r in zip(text, cut, removals)]
+    def without(text: pd.Series, removals: pd.Series) -> pd.DataFrame:
+        rows = [remove(t, c, r, passage_words)
+                for t, c, r in zip(text, cut_texts(text.tolist(), passage_words), removals)]
         return pd.DataFrame(rows, columns=["text", "words"])
 
     left = free_name(documents.columns, "left")
     joined = (documents.withColumn(key, F.xxhash64(text_column))
               .join(removals, (F.col(id_column) == F.col(f"{key}_id")) & (F.col(key) == F.col(f"{key}_of")), "left"))
     cut = joined.withColumn(left, F.when(F.col(spot).isNotNull(), without(
-        F.col(text_column), chunks(F.when(F.col(spot).isNotNull(), F.col(text_column)), passage_words), spot)))
+        F.when(F.col(spot).isNotNull(), F.col(text_column)), spot)))
     kept = F.when(F.col(left).isNotNull(), F.col(f"{left}.text")).otherwise(F.col(text_column))
     return cut.select(*[kept.alias(c) if c == text_column else F.col(c) for c in documents.columns],
                       F.coalesce(f"{left}.words", F.lit(0)).alias(removed_column))
@@ -121,5 +131,5 @@ def remove(text: str, chunks_: list, removals: list, passage_words: int) -> tupl
         else:
             runs.append([place, place + 1, words])
     gone = {i for start, end, words in runs if words >= passage_words for i in range(start, end)}
-    kept = [c["text"] for i, c in enumerate(chunks_) if i not in gone]
+    kept = [c for i, (c, _) in enumerate(chunks_) if i not in gone]
     return "\n".join(kept), sum(words for *_, words in runs if words >= passage_words)
