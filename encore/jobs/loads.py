@@ -33,12 +33,12 @@ def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hourly run over the raw log lines; returns the fact rows it appended.
 
-    Raises :class:`encore.operators.quality.DataCheckFailed` when a dimension
-    check fails, after the tables are written (as the checks run on them).
+    A failed dimension check is recorded in the run's report and does not hide the
+    rows; a scheduled run keeps ``stop`` on and raises after storing the report.
     """
     root = scratch_dir(spark, "hourly")
     result = star.hourly_run(spark, table(spark, data_dir, "log_lines"),
-                             table(spark, data_dir, "song_catalog"), root)
+                             table(spark, data_dir, "song_catalog"), root, stop=False)
     return result.appended
 
 

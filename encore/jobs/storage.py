@@ -75,13 +75,13 @@ def append_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, store, USERS)
 
 
-def write_clustered_tables(spark: SparkSession, data_dir: str, buckets: int = None) -> DataFrame:
+def write_clustered_tables(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
     """Fact and time stored bucketed and sorted on start_time, then joined without a shuffle.
 
-    Both tables use the same bucket count (default: the session's shuffle
-    partition count), so the sort-merge join reads matching buckets directly.
+    Both tables use the same fixed bucket count, so the sort-merge join reads
+    matching buckets directly. Choose it once for the table, by its expected
+    size; it does not follow the session's settings.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = scratch_dir(spark, "clustered")
     suffix = root.rsplit("-", 1)[-1]
     fact_name, time_name = f"songplays_{suffix}", f"time_{suffix}"

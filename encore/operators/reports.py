@@ -138,8 +138,8 @@ def rule_counts(plays: DataFrame, targets: DataFrame, pairs, rule: str) -> DataF
         per_key["_plays"], F.coalesce(target["_m"], F.lit(0)).alias("_m"))
     return joined.agg(
         F.lit(rule).alias("rule"),
-        F.sum(F.col("_plays") * F.greatest(F.col("_m"), F.lit(1))).cast("bigint").alias("fact_rows"),
-        F.sum(F.col("_plays") * F.col("_m")).cast("bigint").alias("matched_rows"))
+        F.coalesce(F.sum(F.col("_plays") * F.greatest(F.col("_m"), F.lit(1))), F.lit(0)).cast("bigint").alias("fact_rows"),
+        F.coalesce(F.sum(F.col("_plays") * F.col("_m")), F.lit(0)).cast("bigint").alias("matched_rows"))
 
 
 def late_log_report(log: DataFrame) -> DataFrame:

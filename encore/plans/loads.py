@@ -95,15 +95,21 @@ def reload_fact_partitions(spark: SparkSession, facts: DataFrame, path: str, fir
     ``facts`` are fact value rows (no id) covering at least those dates; rows
     outside them are ignored. Rebuilt rows are numbered densely after the
     largest id kept in the untouched partitions, so a rerun over the same input
-    writes identical partitions. Other partitions are never rewritten.
+    writes identical partitions. A date in the range that has no plays any more is
+    emptied. Other partitions are never rewritten.
     """
     lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
     stored = read_parquet(spark, path, FACT_BY_DATE)
     kept_max = max_value(stored.where(~F.col("play_date").between(lo, hi)), "songplay_id")
     rebuilt = (facts.withColumn("play_date", F.to_date("start_time"))
                .where(F.col("play_date").between(lo, hi)))
+    # At most one row for each date of the range.
+    emptied = (stored.where(F.col("play_date").between(lo, hi)).select("play_date").distinct()
+               .join(rebuilt.select("play_date").distinct(), "play_date", "left_anti").collect())
     numbered = dense_ids(rebuilt, DENSE_ORDER + ["play_date"], "songplay_id", start=kept_max + 1)
     replace_partitions(numbered.select(*FACT_BY_DATE.fieldNames()), path, "play_date")
+    for row in emptied:
+        replace_table(stored.drop("play_date").limit(0), f"{path}/play_date={row.play_date}")
 
 
 FACT_BY_DATE = T.StructType(SONGPLAYS.fields + [T.StructField("play_date", T.DateType(), True)])

@@ -33,7 +33,7 @@ from encore.operators.matching import match_by_name, match_exact, match_rounded
 from encore.schemas import (ARTISTS, ARTISTS_HOURLY, SONGPLAYS, SONGPLAYS_BY_MONTH,
                             SONGPLAYS_HOURLY, SONGS, SONGS_HOURLY, STAGED_EVENTS, STAGED_SONGS, TIME,
                             TIME_HOURLY, USERS, USERS_HOURLY, EVENT_FIELDS)
-from encore.sinks.parquet import replace_partitions, replace_table, write_partitioned
+from encore.sinks.parquet import append_table, ensure_table, replace_table, write_partitioned
 from encore.sources import json_lines
 from encore.sources.tables import read_parquet
 
@@ -150,7 +150,9 @@ HOURLY_CHECKS = [
     Q.SuiteCheck("time", "unique", "start_time"),
 ]
 HOURLY_FACT = T.StructType(SONGPLAYS_HOURLY.fields
-                           + [T.StructField("file_date", T.DateType(), True)])
+                           + [T.StructField("log_file", T.StringType(), True),
+                              T.StructField("line_no", T.IntegerType(), True),
+                              T.StructField("file_date", T.DateType(), True)])
 QUARANTINE = T.StructType([T.StructField("log_file", T.StringType(), True),
                            T.StructField("line_no", T.IntegerType(), True),
                            T.StructField("reason", T.StringType(), True)])
@@ -166,19 +168,20 @@ class HourlyResult:
 
 
 def hourly_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root: str,
-               checks=None) -> HourlyResult:
+               checks=None, stop: bool = True) -> HourlyResult:
     """One hourly run over raw log lines and catalog records.
 
     1. Stage: lines are parsed ignoring key case; rejected lines go to
        ``quarantine``; staging tables are replaced each run.
     2. Fact: plays matched on rounded duration against raw staged records,
-       MD5 key. The stored fact is partitioned by the date of the delivering
-       file and only this run's file dates are overwritten, so a rerun over the
-       same files adds no rows while other dates' rows stay.
+       MD5 key. A line is known by its file and number, both kept in the stored
+       fact, and only plays of lines not stored yet are appended: a daily file may
+       grow between runs, and a rerun over the same lines adds no rows.
     3. Dimensions: users, songs, artists replaced from staging; time replaced
        from the whole stored fact.
-    4. Checks: keys present and unique, user values allowed; the run raises
-       :class:`encore.operators.quality.DataCheckFailed` at the first failure.
+    4. Checks: keys present and unique, user values allowed. The full report is
+       stored in ``check_report``; unless ``stop`` is off, the run then raises
+       :class:`encore.operators.quality.DataCheckFailed` naming the first failure.
     """
     checked = json_lines.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -191,16 +194,19 @@ def hourly_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root:
     events = read_parquet(spark, f"{root}/staging_events", STAGED_EVENTS)
     songs_stage = _stored(spark, root, "staging_songs", STAGED_SONGS)
     plays = filter_plays(events)
+    ensure_table(spark, f"{root}/songplays", HOURLY_FACT)
+    stored_fact = read_parquet(spark, f"{root}/songplays", HOURLY_FACT)
+    known = stored_fact.select("log_file", "line_no").distinct()
+    fresh = plays.join(known, ["log_file", "line_no"], "left_anti")
 
     text_ids = plays.withColumn("userId", F.col("userId").cast("string"))
-    matched = match_rounded(text_ids, songs_stage).withColumn("file_date", file_date("log_file"))
-    facts = hourly_fact_values(matched, keep=["file_date"])
-    replace_partitions(facts, f"{root}/songplays", "file_date")
-
+    fresh_ids = fresh.withColumn("userId", F.col("userId").cast("string"))
+    matched = match_rounded(fresh_ids, songs_stage).withColumn("file_date", file_date("log_file"))
+    facts = hourly_fact_values(matched, keep=["log_file", "line_no", "file_date"])
+    replace_table(facts, f"{root}/appended")
+    appended = read_parquet(spark, f"{root}/appended", HOURLY_FACT)
+    append_table(appended, f"{root}/songplays")
     stored_fact = read_parquet(spark, f"{root}/songplays", HOURLY_FACT)
-    run_dates = events.select(file_date("log_file").alias("file_date")).distinct()
-    appended = stored_fact.join(run_dates, "file_date", "left_semi").select(
-        *SONGPLAYS_HOURLY.fieldNames())
 
     users = users_dim(text_ids)
     replace_table(users.withColumn("user_id", F.col("user_id").cast("int")), f"{root}/users")
@@ -212,6 +218,9 @@ def hourly_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root:
               "songs": _stored(spark, root, "songs", SONGS_HOURLY),
               "artists": _stored(spark, root, "artists", ARTISTS_HOURLY),
               "time": _stored(spark, root, "time", TIME_HOURLY)}
-    report = Q.enforce(Q.suite_report(tables, checks or HOURLY_CHECKS))
+    replace_table(Q.suite_report(tables, checks or HOURLY_CHECKS), f"{root}/check_report")
+    report = spark.read.parquet(f"{root}/check_report")
+    if stop:
+        Q.enforce(report)
     n_rejected = _stored(spark, root, "quarantine", QUARANTINE).count()
-    return HourlyResult(appended, n_rejected, report)
+    return HourlyResult(appended.select(*SONGPLAYS_HOURLY.fieldNames()), n_rejected, report)

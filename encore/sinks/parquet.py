@@ -1,7 +1,9 @@
 """Parquet writers: replace, append, folder partitions, bucketed and sorted tables."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.sources.tables import read_parquet
 
@@ -132,3 +134,13 @@ def round_trip(spark: SparkSession, df: DataFrame, path: str, schema, partition_
     else:
         replace_table(df, path)
     return read_parquet(spark, path, schema)
+
+
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Creates an empty Parquet table at ``path`` unless one is already there."""
+    try:
+        spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)

@@ -45,5 +45,7 @@ def read_dated_logs(spark: SparkSession, root: str, first, last, schema=None) ->
     schema = schema or PLAY_LOG
     try:
         return spark.read.schema(schema).json(dated_glob(root, first, last))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

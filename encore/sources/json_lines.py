@@ -33,27 +33,33 @@ EVENT_NAMES = [n for n, _ in EVENT_FIELDS]
 DEFAULT_EVENT_PATHS = [f"$.{n}" for n in EVENT_NAMES]
 
 _KEYS = "_keys"
-_ELEMENTS = "_elements"
+_COMPLETE = "_complete"
+_MARKER = "#end"
+# What counts as a number in a text value; casts alone also take forms such as 1.5d, 0x1p3 or NaN.
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _parse_facts(lines: DataFrame) -> DataFrame:
     """Adds the parse facts every mode needs: the object's keys and a strict validity probe.
 
     ``json_object_keys`` is NULL unless the line is an object, but tolerates
-    trailing text; parsing the line wrapped in ``[ ]`` as an array fails on
-    any invalid JSON and yields more than one element for ``{..},{..}``.
+    trailing text. Parsed as the first element of an array that ends in a marker,
+    a line is valid exactly when the array has two elements and the marker is the
+    last: trailing text, ``{..},{..}``, single quotes and ``NaN`` all fail.
 
     Both come out of a one-row generator, so each is parsed once per line: a
     filter on generated columns cannot be pushed below the generator, which
     would otherwise inline (and repeat) the parses in every condition.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<string>")
-    probe = F.struct(F.json_object_keys("line").alias(_KEYS), F.size(wrapped).alias(_ELEMENTS))
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(f',"{_MARKER}"]')), "array<string>", {
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    ended = (F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == _MARKER)
+    probe = F.struct(F.json_object_keys("line").alias(_KEYS), ended.alias(_COMPLETE))
     return lines.select("*", F.inline(F.array(probe)))
 
 
 def _valid() -> Column:
-    return F.coalesce(F.col(_ELEMENTS) == 1, F.lit(False))
+    return F.coalesce(F.col(_COMPLETE), F.lit(False))
 
 
 def _is_object() -> Column:
@@ -69,7 +75,7 @@ def _typed(raw: Column, dtype) -> Column:
     v = F.nullif(raw, F.lit(""))
     if isinstance(dtype, T.StringType):
         return v
-    return v.try_cast(dtype)
+    return F.when(v.rlike(_NUMBER), v.try_cast(dtype))
 
 
 def _finish(objects: DataFrame, raw_values: dict) -> DataFrame:

@@ -18,7 +18,6 @@ Sinks are exactly-once or idempotent per micro-batch:
   overwrites its own output.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +31,7 @@ from encore.operators.events import filter_plays
 from encore.operators.catalog import catalog_lookup
 from encore.operators.matching import match_exact
 from encore.schemas import PLAY_LOG, TIME
+from encore.sinks.parquet import ensure_table
 from encore.sources import json_lines
 from encore.sources.text_lines import number_lines, text_scan
 from encore.sources.tables import read_parquet
@@ -117,14 +117,6 @@ def start_user_levels(spark: SparkSession, landing: str, users_path: str, checkp
     return _trigger(writer, available_now, interval).start()
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Creates an empty Parquet table at ``path`` unless one is already there."""
-    try:
-        spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-
-
 def start_time_extension(spark: SparkSession, landing: str, time_path: str, checkpoint: str,
                          sunday: int = 0, available_now: bool = True, interval: str = "1 minute"):
     """Appends the calendar rows of play seconds not yet in the stored time table.

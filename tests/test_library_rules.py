@@ -17,10 +17,12 @@ def test_no_python_udfs_or_local_checkpoints():
 
 
 def test_driver_reads_are_one_row():
-    # The only rows brought to the driver: a one-row aggregate and the first failed check.
+    # The only rows brought to the driver: a one-row aggregate, the dates that a reload empties
+    # (no more than its range has days) and the first failed check.
     sites = sorted((path.name, line.strip()) for path, text in SOURCES.items()
                    for line in text.splitlines() if ".collect()" in line or ".first()" in line)
     assert sites == [
+        ("loads.py", '.join(rebuilt.select("play_date").distinct(), "play_date", "left_anti").collect())'),
         ("loads.py", 'row = df.agg(F.max(column).alias("m")).first()'),
         ("quality.py", 'failed = report.where(~F.col("passed")).orderBy(order_col).limit(1).collect()'),
     ]
