@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from encore.sinks.scratch import cut_lineage, scratch_dir
 
 #: Text handled at once inside a task, so memory follows this bound and not the batch's row count.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
