@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import slices
+from encore.llm.common import text_slices
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NONE = np.int64(1) << np.int64(62)
@@ -162,9 +162,9 @@ def encode_text(spark: SparkSession, rank_file: str, pattern: str = PATTERN):
 
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        encoder, texts, found = _encoder(name, pattern), text.to_pylist(), []
-        for start, end in slices(texts):
-            found += encoder.encode(texts[start:end])
+        encoder, found = _encoder(name, pattern), []
+        for texts in text_slices(text):
+            found += encoder.encode(texts)
         ends = np.cumsum([0] + [len(ids) // 4 for ids in found]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
 

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,25 @@ def free_name(columns, wanted: str) -> str:
 
 def slices(texts, limit: int = SLICE_CHARS):
     """Consecutive (start, end) ranges of ``texts`` holding about ``limit`` characters or one text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > limit:
-            yield start, i
-            start, size = i, 0
-        size += len(text or "")
-    if start < len(texts):
-        yield start, len(texts)
+    return _ranges((len(text or "") for text in texts), limit)
+
+
+def text_slices(texts: pa.Array, limit: int = SLICE_CHARS):
+    """The texts of an Arrow array as lists that hold about ``limit`` characters or one text each."""
+    for start, end in _ranges(pc.fill_null(pc.utf8_length(texts), 0).to_pylist(), limit):
+        yield texts.slice(start, end - start).to_pylist()
+
+
+def _ranges(sizes, limit: int):
+    start = end = held = 0
+    for size in sizes:
+        if held and held + size > limit:
+            yield start, end
+            start, held = end, 0
+        held += size
+        end += 1
+    if start < end:
+        yield start, end
 
 
 def hash_words(word_lists: list) -> tuple:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.common import (LOWER_ASCII, connected_components, hash_windows, hash_words, scramble,
-                               sent_if_small, slices, stored)
+                               sent_if_small, slices, stored, text_slices)
 
 BLOCK_ROWS = 4_000
 #: Partitions tried for a set that leaves too many parts of the one before empty.
@@ -176,9 +176,9 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
 
     @F.arrow_udf("struct<n long, set_key string, signatures array<long>>")
     def profile(text: pa.Array) -> pa.Array:
-        values, sizes, keys, signatures = text.to_pylist(), [], [], []
-        for start, end in slices(values):
-            for hashes in shingle_sets(values[start:end], similarity.width):
+        sizes, keys, signatures = [], [], []
+        for texts in text_slices(text):
+            for hashes in shingle_sets(texts, similarity.width):
                 sizes.append(len(hashes))
                 keys.append(f"{int(hashes.sum()):016x}{int(scramble(hashes).sum()):016x}" if len(hashes) else None)
                 signatures.append(similarity.signatures(hashes).view(np.int64))
