@@ -82,7 +82,7 @@ class Similarity:
         own = bisect_right(SIZE_BOUNDS, size) - 1
         while size and own >= 0 and 100 * (SIZE_BOUNDS[own + 1] - 1) >= self.percent * size:
             differ = (SIZE_BOUNDS[own + 1] - 1) * (100 - self.percent) // self.percent
-            parts = differ + 2 + differ // 16
+            parts = differ + 2 + differ // 10
             for seed in range(SEEDS if differ else 0):
                 mixed = scramble(hashes + np.uint64(1_000_003 * own + seed))
                 part = ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
@@ -195,9 +195,9 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
     copies = known.join(equal, ["set_key", "n"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
     rows = known.select("id", F.explode("signatures").alias("signature"))
-    shared = (rows.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first != last").select("signature", "first"))
-    near = rows.join(shared, "signature").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    shared = stored(rows.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first != last").select("signature", "first"), "shared")
+    near = rows.join(sent_if_small(shared), "signature").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     blocks = connected_components(near)
 
     # One document stands for all with the same set.
