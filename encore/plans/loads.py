@@ -18,7 +18,10 @@ from encore.operators.facts import DENSE_ORDER, dense_ids
 from encore.schemas import SONGPLAYS, USERS
 from encore.sinks.parquet import append_table, replace_partitions, replace_table
 from encore.sinks.scratch import cut_lineage
+from encore.sources import json_lines
+from encore.sources.dated import read_dated_lines
 from encore.sources.tables import read_parquet
+from encore.sources.text_lines import read_text_lines
 
 
 def copy_table(spark: SparkSession, df: DataFrame, path: str) -> str:
@@ -113,3 +116,17 @@ def reload_fact_partitions(spark: SparkSession, facts: DataFrame, path: str, fir
 
 
 FACT_BY_DATE = T.StructType(SONGPLAYS.fields + [T.StructField("play_date", T.DateType(), True)])
+
+
+def load_dated_logs(spark: SparkSession, root: str, first, last, rejected_path: str) -> DataFrame:
+    """Typed events of the daily files dated ``first`` .. ``last``; bad lines are added to ``rejected_path``."""
+    staged, rejected = json_lines.stage_with_quarantine(read_dated_lines(spark, root, first, last))
+    append_table(rejected, rejected_path)
+    return staged.drop("line_no")
+
+
+def load_catalog_lines(spark: SparkSession, root: str, rejected_path: str) -> DataFrame:
+    """Typed catalog records of the JSON line files below ``root``; bad lines are added to ``rejected_path``."""
+    staged, rejected = json_lines.stage_songs_with_quarantine(read_text_lines(spark, root, "*.json"))
+    append_table(rejected, rejected_path)
+    return staged

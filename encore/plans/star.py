@@ -38,16 +38,23 @@ from encore.sources import json_lines
 from encore.sources.tables import read_parquet
 
 
+MATCH_RULES = {"exact": match_exact, "name": match_by_name}
+
+
 @dataclass(frozen=True)
 class Profile:
     """Options that distinguish the three load layouts."""
 
-    match: str = "exact"          # exact, name or rounded
+    match: str = "exact"          # exact or name; the hourly run matches rounded
     dedup_songs: bool = True      # deduplicate catalog records per song_id
     distinct_fact: bool = False   # keep fact rows equal in all value columns once
     sunday: int = 0               # weekday number of Sunday (0 or 1)
     songs_partition_by: tuple = ("year",)
 
+    def __post_init__(self):
+        if self.match not in MATCH_RULES:
+            raise ValueError(f"match must be one of {', '.join(MATCH_RULES)}, not {self.match}")
+
 
 DEFAULT = Profile()
 # The lake layout numbers Sunday 1 and folders songs by year and artist; pass
@@ -76,8 +83,7 @@ def lake_build(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: st
     replace_table(users_dim(plays), f"{root}/users")
     write_partitioned(time_dim(plays, profile.sunday), f"{root}/time", ["year", "month"])
     lookup = song_lookup(songs, artists)
-    matched = (match_exact(plays, lookup) if profile.match == "exact"
-               else match_by_name(plays, lookup))
+    matched = MATCH_RULES[profile.match](plays, lookup)
     facts = fact_values(matched)
     if profile.distinct_fact:
         facts = facts.distinct()
@@ -127,8 +133,7 @@ def warehouse_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, root
     replace_table(time_dim(plays, profile.sunday), f"{root}/time")
     lookup = song_lookup(_stored(spark, root, "songs", SONGS),
                          _stored(spark, root, "artists", ARTISTS))
-    matched = (match_by_name(plays, lookup) if profile.match == "name"
-               else match_exact(plays, lookup))
+    matched = MATCH_RULES[profile.match](plays, lookup)
     facts = fact_values(matched.withColumn("userId", F.col("userId").cast("string")))
     if profile.distinct_fact:
         facts = facts.distinct()

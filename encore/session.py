@@ -25,28 +25,29 @@ CLUSTER_CONF = {
 }
 
 
-def sized_conf(input_bytes: int, total_cores: int, target_bytes: int = 256 << 20) -> dict:
+def sized_conf(input_bytes: int, total_cores: int, shuffle_bytes: int = None) -> dict:
     """Settings sized for one job's input on a cluster, on top of :data:`CLUSTER_CONF`.
 
-    * files are split into ``target_bytes`` scan tasks;
-    * the first shuffle of a stage starts with enough partitions for
-      ``target_bytes`` each (at least three waves of the cluster's cores), and
-      adaptive execution merges them down to what the data actually needs;
-    * a shuffle partition five times the median and above ``target_bytes`` is
-      split by the skew join.
+    * files are split so that every core scans about a dozen parts, of 128 MB to 2 GB;
+    * shuffles start with three partitions a core, or more where these would exceed
+      1 GB each; ``shuffle_bytes`` is what the largest shuffle moves, a tenth of the
+      input if not given. Adaptive execution merges small ones to 256 MB;
+    * a shuffle partition five times the median and above 256 MB is split by the skew join.
 
-    For 100 TB of input on 4,000 cores this gives 409,600 initial partitions,
-    which adaptive execution coalesces after column pruning and map-side
-    aggregation shrink the shuffled data.
+    A shuffle has (scan parts x partitions) blocks. For 100 TB on 4,000 cores that is
+    51,200 x 12,000, or 600 million.
     """
-    partitions = max(3 * total_cores, -(-input_bytes // target_bytes))
+    split = min(max(input_bytes // (12 * total_cores), 128 << 20), 2 << 30)
+    moved = input_bytes // 10 if shuffle_bytes is None else shuffle_bytes
+    partitions = max(3 * total_cores, -(-moved // (1 << 30)))
+    target = str(256 << 20)
     return {
-        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": target,
     }
 
 

@@ -1,16 +1,16 @@
 """Select daily log files by logical date, for incremental runs and backfills.
 
 Daily files are laid out as ``<root>/YYYY/MM/YYYY-MM-DD-events.json``. A run
-for a date range names exactly the files of those dates (as a path list or a
-single glob), so Spark lists and reads only the files it needs.
+for a date range names exactly the files of those dates, so Spark reads only
+the files it needs.
 """
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.schemas import PLAY_LOG
+from encore.sources.text_lines import read_text_lines
 
 DAILY_LAYOUT = "{root}/{d:%Y}/{d:%m}/{d:%Y-%m-%d}-events.json"
 
@@ -26,26 +26,12 @@ def dated_paths(root: str, first, last, layout: str = DAILY_LAYOUT) -> list:
             for i in range(days)]
 
 
-def dated_glob(root: str, first, last) -> str:
-    """One glob matching the daily files of the range: ``<root>/*/*/{date,...}-events.json``."""
-    first = dt.date.fromisoformat(str(first))
-    last = dt.date.fromisoformat(str(last))
-    days = [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
-    if not days:
-        raise ValueError("last date is before first date")
-    return f"{root.rstrip('/')}/*/*/{{{','.join(days)}}}-events.json"
-
-
-def read_dated_logs(spark: SparkSession, root: str, first, last, schema=None) -> DataFrame:
-    """JSON log rows of the daily files dated ``first`` .. ``last``; dates without a file are skipped.
+def read_dated_lines(spark: SparkSession, root: str, first, last) -> DataFrame:
+    """(log_file, line_no, line) of the daily files dated ``first`` .. ``last``, at any depth below ``root``.
 
-    Keys are matched to the declared event schema by name. One glob names the
-    whole range, so Spark lists only the matching files.
+    Only files named for a date of the range, in that date's ``YYYY/MM`` folder, are
+    read. A date without files gives no rows; a missing ``root`` or an unreadable file raises.
     """
-    schema = schema or PLAY_LOG
-    try:
-        return spark.read.schema(schema).json(dated_glob(root, first, last))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    names = [path.rsplit("/", 1)[-1] for path in dated_paths(root, first, last)]
+    lines = read_text_lines(spark, root, f"{{{','.join(names)}}}")
+    return lines.where(F.col("log_file").rlike(r"(^|/)(\d{4})/(\d{2})/\2-\3-\d{2}-events\.json$"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.schemas import EVENT_FIELDS
+from encore.schemas import EVENT_FIELDS, STAGED_SONGS
 
 EVENT_NAMES = [n for n, _ in EVENT_FIELDS]
 # The path list a warehouse COPY would be given: one path per event column, in column order.
@@ -164,4 +164,20 @@ def stage_with_quarantine(lines: DataFrame, checked: DataFrame = None):
     return staged, rejected
 
 
+def stage_songs_with_quarantine(lines: DataFrame):
+    """``(staged, rejected)`` catalog records, one JSON object a line, keys matched ignoring case.
+
+    Text stays as it is, ``''`` included; numbers may be quoted. Rejected lines
+    keep their ``log_file`` and ``line_no`` and get a reason.
+    """
+    checked = checked_lines(lines)
+    lowered = F.transform_keys(F.from_json("line", "map<string,string>"), lambda k, v: F.lower(k))
+    parsed = checked.where(F.col("_reason").isNull()).withColumn("_map", lowered)
+    values = {f: F.try_element_at(F.col("_map"), F.lit(f.name.lower())) for f in STAGED_SONGS.fields}
+    staged = parsed.select(*[(v if isinstance(f.dataType, T.StringType) else _typed(v, f.dataType)).alias(f.name)
+                             for f, v in values.items()])
+    return staged, checked.where(F.col("_reason").isNotNull()).select(
+        "log_file", "line_no", F.col("_reason").alias("reason"))
+
+
 STAGERS = {"by_name": stage_by_name, "ignorecase": stage_ignorecase, "by_paths": stage_by_paths}

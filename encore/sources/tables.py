@@ -63,12 +63,12 @@ def stage_catalog_json(spark: SparkSession, root: str) -> DataFrame:
     Keys match the ten catalog fields by exact name; unknown keys are ignored
     and absent keys give NULL. Values are read as text, ``''`` becomes NULL and
     the rest is cast to the declared type, so a quoted number still loads and
-    a value that cannot convert fails the load.
+    a value that cannot convert fails the load, as does a file that is not valid JSON.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True)
                             for f in STAGED_SONGS.fields])
     raw = (spark.read.schema(as_text).option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.json").json(root))
+           .option("pathGlobFilter", "*.json").option("mode", "FAILFAST").json(root))
     cols = []
     for f in STAGED_SONGS.fields:
         if isinstance(f.dataType, T.StringType):

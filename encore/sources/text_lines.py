@@ -32,7 +32,8 @@ def number_lines(raw: DataFrame, root: str = "") -> DataFrame:
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = tagged.join(splits, ["_path", "_block"])
     prefix = root.rstrip("/") + "/" if root else ""
-    log_file = F.regexp_replace("_path", r"^file:(//)?", "")
+    # Spark gives paths URL-encoded; a plus sign stands for itself there.
+    log_file = F.url_decode(F.replace(F.regexp_replace("_path", r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
     if prefix:
         plain_root = prefix.replace("file://", "").replace("file:", "")
         log_file = F.when(F.startswith(log_file, F.lit(plain_root)),

@@ -100,7 +100,9 @@ def test_command_line_lists_every_registered_job_module(capsys):
 def test_sized_conf_scales_partitions_with_input():
     from encore.session import sized_conf
     big = sized_conf(100 << 40, 4000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert int(big["spark.sql.shuffle.partitions"]) == 12000
+    assert (100 << 40) // int(big["spark.sql.files.maxPartitionBytes"]) * 12000 < 1e9
+    assert int(sized_conf(100 << 40, 4000, 50 << 40)["spark.sql.shuffle.partitions"]) == 51200
     small = sized_conf(1 << 20, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
 

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from encore.sources import json_lines
 from encore.sources.text_lines import read_text_lines
 
@@ -78,16 +80,62 @@ def test_line_numbers_survive_split_files(spark, scratch):
     assert got == sorted(expected)
 
 
-def test_dated_files_are_selected_by_name(spark, scratch):
-    from encore.sources.dated import dated_paths, read_dated_logs
+def write_file(*parts, text):
+    path = os.path.join(*parts)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as fh:
+        fh.write(text)
+
+
+def test_dated_files_are_loaded_by_name(spark, scratch):
+    from pyspark.errors import AnalysisException
+    from encore.plans.loads import load_dated_logs
+    from encore.sources.dated import dated_paths
     root = os.path.join(scratch, "dated")
     for day, ts in (("2024-10-31", 1), ("2024-11-01", 2), ("2024-11-03", 3), ("2024-11-08", 4)):
-        path = os.path.join(root, day[:4], day[5:7], f"{day}-events.json")
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "w") as fh:
-            fh.write(f'{{"ts": {ts}, "page": "NextSong"}}\n')
-    got = sorted(r["ts"] for r in read_dated_logs(spark, root, "2024-11-01", "2024-11-07").collect())
-    assert got == [2, 3]
-    assert read_dated_logs(spark, root, "2025-01-01", "2025-01-02").count() == 0
+        # The third line is deliberately corrupted.
+        write_file(root, "east 1+2", day[:4], day[5:7], f"{day}-events.json",
+                   text=f'{{"ts": "{ts}", "PAGE": "NextSong"}}\n{{"ts": {ts}0}}\n{{"ts": {ts}\n')
+    write_file(root, "2024/12/2024-11-02-events.json", text='{"ts": 5}\n')
+    got = load_dated_logs(spark, root, "2024-11-01", "2024-11-07", f"{scratch}/rejected").collect()
+    assert sorted((r.log_file, r.ts, r.page) for r in got) == [
+        ("east 1+2/2024/11/2024-11-01-events.json", 2, "NextSong"),
+        ("east 1+2/2024/11/2024-11-01-events.json", 20, None),
+        ("east 1+2/2024/11/2024-11-03-events.json", 3, "NextSong"),
+        ("east 1+2/2024/11/2024-11-03-events.json", 30, None)]
+    rejected = spark.read.parquet(f"{scratch}/rejected").collect()
+    assert sorted((r.log_file[-22:], r.line_no, r.reason) for r in rejected) == [
+        ("2024-11-01-events.json", 3, "invalid_json"), ("2024-11-03-events.json", 3, "invalid_json")]
+    assert load_dated_logs(spark, root, "2025-01-01", "2025-01-02", f"{scratch}/none").count() == 0
+    with pytest.raises(AnalysisException):
+        load_dated_logs(spark, f"{root}-missing", "2024-11-01", "2024-11-07", f"{scratch}/none")
     assert dated_paths("r", "2024-12-31", "2025-01-01") == [
         "r/2024/12/2024-12-31-events.json", "r/2025/01/2025-01-01-events.json"]
+
+
+def test_catalog_lines_match_keys_ignoring_case(spark, scratch):
+    from encore.plans.loads import load_catalog_lines
+    # Made-up records; the last two lines are deliberately corrupted.
+    write_file(scratch, "songs/A/B/C/songs.json", text="\n".join([
+        '{"song_id": "S1", "duration": 218.93179, "YEAR": "1999", "artist_location": ""}',
+        '{"SONG_ID": "S1", "Duration": "218.93179", "year": 1999, "Artist_Location": "", "extra": 1}',
+        '{"song_id": "S2", "SONG_ID": "S3"}', '{"song_id": "S4"']))
+    got = load_catalog_lines(spark, f"{scratch}/songs", f"{scratch}/bad").collect()
+    assert [(r.song_id, r.duration, r.year, r.artist_location, r.title) for r in got] == [
+        ("S1", 218.93179, 1999, "", None)] * 2
+    assert sorted((r.log_file, r.line_no, r.reason) for r in spark.read.parquet(f"{scratch}/bad").collect()) == [
+        ("A/B/C/songs.json", 3, "key_clash"), ("A/B/C/songs.json", 4, "invalid_json")]
+
+
+def test_a_truncated_catalog_file_fails_the_load(spark, scratch):
+    from encore.sources.tables import stage_catalog_json
+    # Deliberately corrupted record.
+    write_file(scratch, "cut/A/B/C/song.json", text='{"song_id": "S1", "title": "t')
+    with pytest.raises(Exception, match="MALFORMED"):
+        stage_catalog_json(spark, f"{scratch}/cut").collect()
+
+
+def test_only_known_match_rules_are_accepted():
+    from encore.plans.star import Profile
+    with pytest.raises(ValueError):
+        Profile(match="rounded")
