@@ -57,9 +57,9 @@ class Profile:
 
 
 DEFAULT = Profile()
-# The lake layout numbers Sunday 1 and folders songs by year and artist; pass
-# ``dedup_songs=False`` to project every catalog record as the raw lake load does.
-LAKE = Profile(sunday=1, songs_partition_by=("year", "artist_id"))
+# The lake layout keeps every catalog record, so a play has a fact row for each record
+# it matches; it numbers Sunday 1 and folders songs by year and artist.
+LAKE = Profile(dedup_songs=False, sunday=1, songs_partition_by=("year", "artist_id"))
 WAREHOUSE = Profile(match="name", distinct_fact=True)
 
 

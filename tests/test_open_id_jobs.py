@@ -27,7 +27,7 @@ CASES = [
     (facts.fact_plays_lake, _fact_sql(f"{RAW_LOOKUP} {EXACT}", year_month=True)),
     (facts.fact_plays_warehouse, _fact_sql(f"lookup l {BY_NAME}", distinct=True)),
     (loads.warehouse_star_load, _fact_sql(f"lookup l {BY_NAME}", distinct=True)),
-    (loads.lake_star_build, _fact_sql(f"lookup l {EXACT}", year_month=True)),
+    (loads.lake_star_build, _fact_sql(f"{RAW_LOOKUP} {EXACT}", year_month=True)),
 ]
 
 
@@ -50,14 +50,13 @@ def test_append_by_position_keeps_stored_rows_and_adds_plays(spark, data_root):
     assert out.select("songplay_id").distinct().count() == out.count()
 
 
-def test_lake_build_without_song_dedup_gives_the_raw_lake_fact(spark, data_root, scratch):
-    from dataclasses import replace
+def test_lake_build_keeps_every_catalog_record_and_gives_the_raw_lake_fact(spark, data_root, scratch):
     from encore.jobs.common import table
     from encore.plans import star
     data_dir = f"{data_root}/sf0.001"
-    raw = replace(star.LAKE, dedup_songs=False)
-    built = star.lake_build(spark, table(spark, data_dir, "song_catalog"),
-                            table(spark, data_dir, "play_log"), scratch, raw)
+    catalog = table(spark, data_dir, "song_catalog")
+    built = star.lake_build(spark, catalog, table(spark, data_dir, "play_log"), scratch)
+    assert spark.read.parquet(f"{scratch}/songs").count() == catalog.count()
     lake = facts.fact_plays_lake(spark, data_dir)
     assert built.drop("songplay_id").exceptAll(lake.drop("songplay_id")).count() == 0
     assert lake.drop("songplay_id").exceptAll(built.drop("songplay_id")).count() == 0
