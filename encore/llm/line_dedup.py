@@ -1,12 +1,17 @@
 """Removes passages of several lines that repeat anywhere in the corpus.
 
-Documents are cut into chunks of lines where their content says so: a chunk ends
-after a line when a rolling hash over the last lines meets a pattern, so equal
-passages are cut alike wherever they stand. A line that is long enough to be a
-passage of its own is always a chunk of its own. A chunk found more than once,
-after comparing its bytes and not only its hash, stays at its first place; at the
-others it is removed where the repeated chunks in a row reach a least length, so
-that short common lines stay.
+A passage is a run of lines with at least ``passage_words`` words. From every line
+the shortest such run is looked up forwards and backwards: whatever stands around a
+repeated passage, these runs lie inside it and cover all its lines.
+
+Documents are also cut into chunks of lines where their content says so: a chunk
+ends after a line when a rolling hash over the last lines meets a pattern. A line
+that is long enough to be a passage of its own is always a chunk of its own. Chunks
+find shorter repeats, which together can make up a passage.
+
+A run or chunk found more than once, after comparing its bytes and not only its
+hash, stays at its first place; at the others it is removed where the repeated lines
+in a row reach the least length, so that short common lines stay.
 """
 
 import numpy as np
@@ -14,14 +19,19 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from encore.llm.common import free_name, hash_words, sent_if_small, slices, stored
+from encore.llm.common import (SLICE_CHARS, free_name, hash_words, scramble, sent_if_small, stored,
+                               text_slices)
 from encore.sinks.scratch import cut_lineage
 
 #: Lines under the rolling hash, and how many lines a chunk has on average.
 WINDOW, CHUNK_LINES = 2, 2
 #: Words from which repeated text counts as a passage.
 PASSAGE_WORDS = 30
+#: An odd number and its inverse modulo 2 ** 64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def boundaries(hashes: np.ndarray, words: np.ndarray, passage_words: int = PASSAGE_WORDS) -> np.ndarray:
@@ -38,38 +48,65 @@ def boundaries(hashes: np.ndarray, words: np.ndarray, passage_words: int = PASSA
     return np.concatenate([[0], np.flatnonzero(ends[:-1]) + 1])
 
 
-def chunk_lines(text: str, hashes: np.ndarray, words: np.ndarray, passage_words: int) -> list:
-    """(chunk text, word count) of one document; the texts joined by line breaks give it back."""
-    lines = text.split("\n")
-    starts = boundaries(hashes, words, passage_words)
-    ends = [*starts[1:], len(lines)]
-    return [("\n".join(lines[a:b]), int(words[a:b].sum())) for a, b in zip(starts, ends)]
+def find_spans(hashes: np.ndarray, words: np.ndarray, passage_words: int = PASSAGE_WORDS) -> tuple:
+    """(starts, ends, hashes) of one document's chunks and shortest passages, each range of lines once.
 
-
-def cut_texts(texts: list, passage_words: int):
-    """For each text, its (chunk text, word count) pairs; none for NULL."""
-    for start, end in slices(texts):
-        lines = [(t or "").split("\n") for t in texts[start:end]]
-        hashes, edges = hash_words(lines)
-        for i, own in enumerate(lines):
-            words = np.array([len(line.split()) for line in own])
-            yield [] if texts[start + i] is None else chunk_lines(
-                texts[start + i], hashes[edges[i]:edges[i + 1]], words, passage_words)
-
-
-def chunks(text_column, passage_words: int = PASSAGE_WORDS):
-    """The chunks of a text column: array<struct<text, words>>."""
-    @F.arrow_udf("array<struct<text string, words int>>")
-    def cut(text: pa.Array) -> pa.Array:
-        texts, words, ends = [], [], [0]
-        for found in cut_texts(text.to_pylist(), passage_words):
-            texts += [t for t, _ in found]
-            words += [w for _, w in found]
-            ends.append(len(texts))
-        flat = pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(words, pa.int32())], ["text", "words"])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-
-    return cut(text_column)
+    The document is given by its lines' hashes and word counts; ranges without words are left out.
+    """
+    lines, before = len(words), np.concatenate([[0], np.cumsum(words)])
+    cuts = boundaries(hashes, words, passage_words)
+    filled = np.flatnonzero(words)
+    ends = np.searchsorted(before, before[filled] + passage_words)
+    starts = np.searchsorted(before, before[filled + 1] - passage_words, side="right") - 1
+    ranges = np.unique(np.concatenate([
+        cuts * (lines + 1) + np.append(cuts[1:], lines),
+        (filled * (lines + 1) + ends)[ends <= lines],
+        (starts * (lines + 1) + filled + 1)[starts >= 0]]))
+    starts, ends = np.divmod(ranges, lines + 1)
+    some = before[ends] > before[starts]
+    starts, ends = starts[some], ends[some]
+    # A polynomial over the line hashes; dividing by the power at its start makes it the same at any place.
+    powers, inverses = (np.cumprod(np.full(lines, base, dtype=np.uint64)) for base in (BASE, INVERSE))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers)])
+    return starts, ends, scramble((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+
+
+def spans(text_column, passage_words: int = PASSAGE_WORDS):
+    """The chunks and shortest passages of a text column: array<struct<start, end, hash>>, in lines."""
+    @F.arrow_udf("array<struct<start int, end int, hash long>>")
+    def find(text: pa.Array) -> pa.Array:
+        found, edges = [], [0]
+        for texts in text_slices(text):
+            lines = [(t or "").split("\n") for t in texts]
+            hashes, places = hash_words(lines)
+            for i, own in enumerate(lines):
+                words = np.array([len(line.split()) for line in own])
+                found.append(find_spans(hashes[places[i]:places[i + 1]], words, passage_words))
+                edges.append(edges[-1] + len(found[-1][0]))
+        starts, ends, hashes = ([np.concatenate(part) for part in zip(*found)] if found
+                                else [np.empty(0, dtype=np.int64)] * 3)
+        flat = pa.StructArray.from_arrays(
+            [pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32)), pa.array(hashes.view(np.int64))],
+            ["start", "end", "hash"])
+        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), flat)
+
+    return find(text_column)
+
+
+def span_texts(frames):
+    """One row with its text for each of the ``spans`` of the rows; a frame holds about ``SLICE_CHARS`` characters."""
+    rows, held = [], 0
+    for frame in frames:
+        for id_, key, text, wanted in zip(frame["id"], frame["key"], frame["text"], frame["spans"]):
+            lines = text.split("\n")
+            for span in wanted:
+                rows.append((id_, key, span["start"], span["end"], "\n".join(lines[span["start"]:span["end"]])))
+                held += len(rows[-1][-1])
+                if held > SLICE_CHARS:
+                    yield pd.DataFrame(rows, columns=["id", "key", "start", "end", "text"])
+                    rows, held = [], 0
+    if rows:
+        yield pd.DataFrame(rows, columns=["id", "key", "start", "end", "text"])
 
 
 def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -84,31 +121,35 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     """
     documents = documents.drop(removed_column)
     key, spot = free_name(documents.columns, "text_key"), free_name(documents.columns, "removals")
-    placed = (documents.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
-              .select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("key"),
-                      F.posexplode(chunks(F.col(text_column), passage_words)).alias("place", "chunk"))
-              .where("chunk.words > 0")
-              .select("id", "key", "place", "chunk.words", F.col("chunk.text").alias("text"),
-                      F.xxhash64("chunk.text").alias("hash")))
-    place = F.struct("id", "key", "place")
-
-    # Hashes first: only chunks whose hash repeats are moved with their text, to compare the bytes.
-    # Both counts combine inside each task, so a very common chunk arrives as one row per task.
+    texts = (documents.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
+             .select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")))
+    placed = stored(texts.select("id", "key", spans(F.col("text"), passage_words).alias("spans")), "spans").select(
+        "id", "key", F.inline("spans"))
+
+    # Hashes first: only ranges whose hash repeats are moved with their text, to compare the bytes.
+    # Both counts combine inside each task, so a very common range arrives as one row per task.
+    place = F.xxhash64("id", "key", "start")
     repeated = (placed.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"))
                 .where("low != high").select("hash"))
     repeated = cut_lineage(repeated)
-    candidates = stored(placed.join(sent_if_small(repeated), "hash", "left_semi"), "chunks")
-    first = stored(candidates.groupBy("text").agg(F.min(place).alias("first")), "first-chunks")
-    extra = (candidates.join(first, "text").where(F.struct("id", "key", "place") != F.col("first"))
-             .select("id", "key", "place", "words"))
+    wanted = stored(placed.join(sent_if_small(repeated), "hash", "left_semi").groupBy("id", "key").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    schema = T.StructType([texts.schema["id"], texts.schema["key"], T.StructField("start", T.IntegerType()),
+                           T.StructField("end", T.IntegerType()), T.StructField("text", T.StringType())])
+    candidates = stored(texts.join(sent_if_small(wanted), ["id", "key"]).select("id", "key", "text", "spans")
+                        .mapInPandas(span_texts, schema), "passages")
+    first = stored(candidates.groupBy("text").agg(F.min(F.struct("id", "key", "start")).alias("first")), "first-passages")
+    # A copy that overlaps its first place in the same text loses only what lies behind that place.
+    same = (F.col("id") == F.col("first.id")) & (F.col("key") == F.col("first.key"))
+    behind = F.when(same, F.greatest("start", F.col("first.start") + F.col("end") - F.col("start"))).otherwise(F.col("start"))
+    extra = (candidates.join(first, "text").where(F.struct("id", "key", "start") != F.col("first"))
+             .select("id", "key", behind.alias("start"), "end"))
     removals = sent_if_small(stored(extra.groupBy(F.col("id").alias(f"{key}_id"), F.col("key").alias(f"{key}_of")).agg(
-        F.sort_array(F.collect_set(F.struct("place", "words"))).alias(spot)), "repeats"))
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spot)), "repeats"))
 
     @F.pandas_udf("text string, words long")
     def without(text: pd.Series, removals: pd.Series) -> pd.DataFrame:
-        rows = [remove(t, c, r, passage_words)
-                for t, c, r in zip(text, cut_texts(text.tolist(), passage_words), removals)]
-        return pd.DataFrame(rows, columns=["text", "words"])
+        return pd.DataFrame([remove(t, r, passage_words) for t, r in zip(text, removals)], columns=["text", "words"])
 
     left = free_name(documents.columns, "left")
     joined = (documents.withColumn(key, F.xxhash64(text_column))
@@ -120,16 +161,23 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
                       F.coalesce(f"{left}.words", F.lit(0)).alias(removed_column))
 
 
-def remove(text: str, chunks_: list, removals: list, passage_words: int) -> tuple:
-    """(text, words removed) after taking out runs of repeated chunks of at least ``passage_words``."""
+def remove(text: str, removals: list, passage_words: int) -> tuple:
+    """(text, words removed) after taking out runs of repeated lines of at least ``passage_words``.
+
+    ``removals`` are ranges of lines, ordered by their start.
+    """
     if removals is None or text is None:
         return text, 0
     runs = []
-    for place, words in ((r["place"], r["words"]) for r in removals):
-        if runs and runs[-1][1] == place:
-            runs[-1][1:] = [place + 1, runs[-1][2] + words]
+    for start, end in ((r["start"], r["end"]) for r in removals):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
         else:
-            runs.append([place, place + 1, words])
-    gone = {i for start, end, words in runs if words >= passage_words for i in range(start, end)}
-    kept = [c for i, (c, _) in enumerate(chunks_) if i not in gone]
-    return "\n".join(kept), sum(words for *_, words in runs if words >= passage_words)
+            runs.append([start, end])
+    lines, kept, done, removed = text.split("\n"), [], 0, 0
+    for start, end in runs:
+        words = sum(len(line.split()) for line in lines[start:end])
+        if words >= passage_words:
+            kept += lines[done:start]
+            done, removed = end, removed + words
+    return "\n".join(kept + lines[done:]), removed

@@ -74,6 +74,33 @@ def test_repeated_passages_stay_once_wherever_they_stand(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("lines,words", [(2, 26), (4, 14), (5, 12), (7, 5)])
+def test_passages_of_short_lines_go_whole_between_any_neighbours(spark, lines, words):
+    chance = random.Random(lines)
+
+    def line(n):
+        return " ".join(f"{chance.choice(WORDS)}{chance.randrange(10_000)}" for _ in range(n))
+    rows, own = [], {}
+    for pair in range(12):
+        passage = [line(words) for _ in range(lines)]
+        for doc_id in (200 + pair, 300 + pair):
+            before, after = [line(9), line(8)], [line(7), line(40)]
+            own[doc_id] = "\n".join(before + (passage if doc_id < 300 else []) + after)
+            rows.append((doc_id, "\n".join(before + passage + after), 1, None))
+    for r in dedup_lines(documents(spark, rows)).collect():
+        assert (r.text, r.removed_words) == (own[r.doc_id], lines * words if r.doc_id >= 300 else 0)
+
+
+def test_passages_repeated_within_one_text_keep_their_first_place(spark):
+    lines = [f"ten words number {i} " * 3 for i in range(20)]
+    turns = [f"{word} " * 12 for word in ("one", "two", "three")]
+    rows = [(i, "\n".join([line] * 9 + [f"end{i}"]), 1, None) for i, line in enumerate(lines)]
+    texts = {r.doc_id: r.text for r in dedup_lines(documents(spark, rows + [(50, "\n".join(turns * 4), 1, None)])).collect()}
+    assert texts[50] == "\n".join(turns)
+    for i, line in enumerate(lines):
+        assert texts[i] in ["\n".join([line] * n + [f"end{i}"]) for n in (1, 2, 3)]
+
+
 def shingles_by_hand(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if len(words) < width:
