@@ -13,8 +13,9 @@
 3. Links and equal sets give the groups as connected components.
 
 Blocks above ``BLOCK_ROWS`` documents are searched in pieces on several tasks, each
-together with the block's first document; documents that don't link to it are
-then also searched in the other pieces.
+together with the block's first document. Documents that don't link to it then ask
+in the other pieces that hold one of their signatures, a bounded batch at a time, so
+no task's texts grow with the block.
 """
 
 import heapq
@@ -141,13 +142,14 @@ class InvertedIndex:
 def block_links(sets: list, asking: np.ndarray, similarity: Similarity) -> tuple:
     """Links that connect a block as all its links would, and each document's group in it.
 
-    ``asking`` marks documents that only ask and are not searched. Every document
-    outside the largest group is a query once; the first one begins.
+    Every document outside the largest group is a query once; the first one begins.
+    ``asking`` marks documents that only ask and are not searched. Where there are
+    any, the others have been linked among themselves before and don't ask.
     """
     index = InvertedIndex([np.empty(0, dtype=np.uint64) if only else s for s, only in zip(sets, asking)])
     group = np.arange(len(sets))
-    asked = np.zeros(len(sets), dtype=bool)
-    links, query = [], 0
+    asked = ~asking if asking.any() else np.zeros(len(sets), dtype=bool)
+    links, query, largest = [], int(np.argmin(asked)), None
     while query is not None:
         asked[query] = True
         found = index.search(sets[query], similarity)
@@ -157,7 +159,7 @@ def block_links(sets: list, asking: np.ndarray, similarity: Similarity) -> tuple
             links += [(query, int(fresh[i])) for i in first]
             group[np.isin(group, group[fresh])] = group[query]
         # Only groups change when links are found, so the largest one is looked up again then.
-        if len(fresh) or query == 0:
+        if len(fresh) or largest is None:
             largest = np.bincount(group).argmax()
         left = np.flatnonzero(~asked & (group != largest))
         query = int(left[0]) if len(left) else None
@@ -210,15 +212,11 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
 
     leaders = (members.where("pieces > 1 and id = leader")
                .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))))
-    searched = members.where("pieces = 1 or id != leader").unionByName(leaders).withColumn("asks", F.lit(False))
+    searched = members.where("pieces = 1 or id != leader").unionByName(leaders).withColumns({"asks": F.lit(False), "batch": F.lit(0)})
     links = stored(_search(texts, stored(searched, "searched"), similarity), "links")
     loose = links.where("b is null").select(F.col("a").alias("id"))
     if not loose.isEmpty():
-        # Documents of a divided block that didn't link to its leader also ask in the other pieces.
-        asking = (members.join(loose, "id", "left_semi").withColumn("own", F.col("piece"))
-                  .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-                  .where("piece != own").drop("own").withColumn("asks", F.lit(True)))
-        again = members.where("pieces > 1").withColumn("asks", F.lit(False)).unionByName(asking)
+        again = _asking_batches(members.where("pieces > 1"), loose, rows)
         links = links.unionByName(_search(texts, stored(again, "asking"), similarity))
     groups = connected_components(links.where("b is not null").select("a", "b").unionByName(copies))
     return (profiles.select("id", "n").join(groups, F.col("id") == F.col("node"), "left")
@@ -226,8 +224,27 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
                     F.coalesce("component", "id").alias("component_id")))
 
 
+def _asking_batches(members: DataFrame, loose: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pieces of divided blocks, each once for every batch of ``loose`` documents that ask in it.
+
+    Linked documents share a signature, so a document asks only in pieces that hold one of its own.
+    """
+    signed = stored(signatures.join(sent_if_small(members), "id").select("id", "signature", "block", "piece"), "signed")
+    held = stored(signed.groupBy("signature").agg(F.collect_set("piece").alias("held")).where("size(held) > 1"), "held")
+    asks = stored(signed.join(loose, "id", "left_semi").join(held, "signature")
+                  .select("id", "block", F.col("piece").alias("own"), F.explode("held").alias("piece"))
+                  .where("piece != own").select("id", "block", "piece").distinct(), "asks")
+    batches = sent_if_small(stored(asks.groupBy("block", "piece").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("batches")), "batches"))
+    searched = (members.join(batches, ["block", "piece"])
+                .withColumns({"asks": F.lit(False), "batch": F.explode(F.sequence(F.lit(0), F.col("batches") - 1))}))
+    asking = (asks.join(batches, ["block", "piece"]).join(members.select("id", "leader", "pieces"), "id")
+              .withColumns({"asks": F.lit(True), "batch": F.pmod(F.xxhash64("id", "piece"), "batches").cast("int")}))
+    return searched.unionByName(asking).drop("batches")
+
+
 def _search(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (a, b) found in each piece of each block; b is NULL for those apart from a divided block's leader."""
+    """Links (a, b) found in each batch of each piece; b is NULL for those apart from a divided block's leader."""
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["asks", "id"], ignore_index=True)
         leader = rows.index[rows["id"] == rows["leader"]]
@@ -244,5 +261,5 @@ def _search(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Dat
         return pd.DataFrame({"a": pd.Series([a for a, _ in found], dtype="Int64"),
                              "b": pd.Series([b for _, b in found], dtype="Int64")})
 
-    return (texts.join(sent_if_small(members), "id").groupBy("block", "piece")
+    return (texts.join(sent_if_small(members), "id").groupBy("block", "piece", "batch")
             .applyInPandas(search, "a long, b long"))

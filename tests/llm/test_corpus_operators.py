@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from odd_rows import DOCUMENTS, documents
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from encore.llm import ngram_join, web_archive
@@ -152,6 +153,27 @@ def test_similar_groups_match_comparing_all_pairs(spark, monkeypatch, width, per
     assert similar_groups(documents(spark, [])).count() == 0
 
 
+def test_no_task_gets_more_texts_when_a_block_hardly_links(spark, monkeypatch):
+    chance, search, most = random.Random(9), ngram_join._search, []
+
+    def counted(texts, members, similarity):
+        task = [c for c in ("block", "piece", "batch") if c in members.columns]
+        most.append(members.groupBy(task).count().agg(F.max("count")).first()[0])
+        return search(texts, members, similarity)
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(ngram_join, "_search", counted)
+    template = [f"{chance.choice(WORDS)}{i}" for i in range(60)]
+    rows = []
+    for i in range(150):
+        words = list(template)
+        for _ in range(3):
+            words[chance.randrange(len(words))] = f"own{chance.randrange(60)}"
+        rows.append((i, " ".join(words), i, None))
+    found = similar_groups(documents(spark, rows), Similarity(3, 80)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_hand(rows, 3, 80)
+    assert len(most) == 2 and max(most) <= 50
+
+
 def test_archives_give_back_every_page(spark, scratch):
     pages = [(1, "http://a.example/", "<p>same</p>"), (2, "http://b.example/\r\nX: 1", "<p>same</p>"), (3, None, None),
              (4, "http://d.example/ü", ""), (5, "u", "<p>größer \U0001f600</p>\r\n\r\nrest"), (None, "u", "<p>same</p>"),
