@@ -26,12 +26,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def sent_if_small(rows: DataFrame, limit: int = 1_000_000) -> DataFrame:
+def sent_if_small(rows: DataFrame, limit: int = 1_000_000, lists: str = None) -> DataFrame:
     """Marks stored, narrow rows for a broadcast join when they are counted to be ``limit`` at most.
 
     With more rows the join shuffles both sides. Either way texts on the other
-    side are right; below the limit they don't move.
+    side are right; below the limit they don't move. ``lists`` names an array
+    column; four of its entries count as one more row.
     """
+    if lists:
+        held = rows.agg(F.sum(1 + F.size(lists) / 4)).first()[0] or 0
+        return F.broadcast(rows) if held <= limit else rows
     return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
 
 

@@ -136,7 +136,7 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
         F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     schema = T.StructType([texts.schema["id"], texts.schema["key"], T.StructField("start", T.IntegerType()),
                            T.StructField("end", T.IntegerType()), T.StructField("text", T.StringType())])
-    candidates = stored(texts.join(sent_if_small(wanted), ["id", "key"]).select("id", "key", "text", "spans")
+    candidates = stored(texts.join(sent_if_small(wanted, lists="spans"), ["id", "key"]).select("id", "key", "text", "spans")
                         .mapInPandas(span_texts, schema), "passages")
     first = stored(candidates.groupBy("text").agg(F.min(F.struct("id", "key", "start")).alias("first")), "first-passages")
     # A copy that overlaps its first place in the same text loses only what lies behind that place.
@@ -145,7 +145,7 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     extra = (candidates.join(first, "text").where(F.struct("id", "key", "start") != F.col("first"))
              .select("id", "key", behind.alias("start"), "end"))
     removals = sent_if_small(stored(extra.groupBy(F.col("id").alias(f"{key}_id"), F.col("key").alias(f"{key}_of")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spot)), "repeats"))
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spot)), "repeats"), lists=spot)
 
     @F.pandas_udf("text string, words long")
     def without(text: pd.Series, removals: pd.Series) -> pd.DataFrame:

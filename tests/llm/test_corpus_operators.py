@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from encore.llm import ngram_join, web_archive
+from encore.llm.common import sent_if_small
 from encore.llm.line_dedup import dedup_lines
 from encore.llm.ngram_join import Similarity, similar_groups
 from encore.llm.toxicity import label_model, score, train
@@ -102,6 +103,12 @@ def test_passages_repeated_within_one_text_keep_their_first_place(spark):
         assert texts[i] in ["\n".join([line] * n + [f"end{i}"]) for n in (1, 2, 3)]
 
 
+def test_long_lists_are_not_broadcast_however_few_rows_hold_them(spark):
+    rows = spark.range(3).select("id", F.sequence(F.lit(1), F.lit(40)).alias("spans"))
+    assert sent_if_small(rows, 30, lists="spans") is rows
+    assert sent_if_small(rows, 33, lists="spans") is not rows
+
+
 def shingles_by_hand(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if len(words) < width:
