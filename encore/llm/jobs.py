@@ -18,6 +18,7 @@ from encore.llm.ngram_join import Similarity, similar_groups
 from encore.llm.packing import pack, tokenize
 from encore.llm.quality import quality
 from encore.llm.sharding import assign_shards
+from encore.llm.substring_dedup import remove_repeats
 from encore.llm.token_counts import count_tokens
 from encore.llm.toxicity import score, train
 from encore.llm.web_archive import read_archives, write_archives
@@ -105,3 +106,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     records = read_archives(write_archives(pages, scratch_dir(spark, "archives")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def repeat_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once all runs of 35 words that occur elsewhere are gone."""
+    left = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=35)
+    # Java's white space is the ASCII white space that ends words.
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "))
+    n_kept = F.when(kept == "", 0).otherwise(F.length(kept) - F.length(F.replace(kept, F.lit(" "), F.lit(""))) + 1)
+    return left.select("doc_id", (n_kept + F.col("removed_words")).cast("long").alias("n_words"),
+                       F.col("removed_words").alias("n_removed"), F.sha2(kept, 256).alias("kept_sha256"))
