@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.bpe import round_trip
+from encore.llm.collocations import collocations
 from encore.llm.common import read_table
 from encore.llm.exact_dedup import exact_groups
 from encore.llm.line_dedup import dedup_lines
@@ -116,3 +117,8 @@ def repeat_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     n_kept = F.when(kept == "", 0).otherwise(F.length(kept) - F.length(F.replace(kept, F.lit(" "), F.lit(""))) + 1)
     return left.select("doc_id", (n_kept + F.col("removed_words")).cast("long").alias("n_words"),
                        F.col("removed_words").alias("n_removed"), F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest word pairs and triples of each language."""
+    return collocations(read_table(spark, data_dir, "documents").select("lang", "text"), longest=3, least=10, top=2_000)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import free_name, hash_windows, scramble, sent_if_small, stored, text_slices
+from encore.llm.common import free_name, hash_each, hash_windows, scramble, sent_if_small, stored, text_slices
 from encore.llm.fm_index import FMIndex
 from encore.llm.key_filter import KeyFilter
 
@@ -41,14 +41,6 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def hash_each(words: list) -> np.ndarray:
-    """A 64-bit hash for each of the words (bytes); every different word is hashed once."""
-    coded = pa.array(words, pa.binary()).dictionary_encode()
-    distinct = np.empty(len(coded.dictionary), dtype=object)
-    distinct[:] = coded.dictionary.to_pylist()
-    return pd.util.hash_array(distinct, categorize=False)[coded.indices.to_numpy()]
-
-
 def hash_ranges(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash for each range of values, equal for equal ranges at any place."""
     powers, inverses = (np.cumprod(np.full(len(hashes) + 1, base, dtype=np.uint64)) for base in (BASE, INVERSE))
