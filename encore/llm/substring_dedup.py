@@ -31,9 +31,9 @@ GROUP_WORDS = 8
 #: Different passages from which a key's windows are filed one by one.
 MANY_PASSAGES = 20_000
 #: Words that one FM-index holds, on average.
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 1_000_000
 #: Text that is read at once inside a task.
-SLICE = 4_000_000
+SLICE = 2_000_000
 #: Words of a match that is tried first after a window failed, to rule out its neighbours too.
 PROBE = 4
 #: An odd number and its inverse modulo 2 ** 64.
@@ -140,9 +140,14 @@ def _documents(batches, window: int, spread: np.ndarray):
 
 
 def _counted(texts: DataFrame, window: int, spread: np.ndarray) -> DataFrame:
-    """(key, n, kinds): how many passages each key has, and how many different ones."""
+    """(key, n, kinds): how many passages each key has, and how many different ones.
+
+    Where there are ``spread`` keys, only the windows filed one by one in their place are counted.
+    """
     def count(batches):
         for *_, keys, content in _documents(batches, window, spread):
+            if len(spread):
+                keys = content = content[keys == content]
             _, first, counts = np.unique(content, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[first].view(np.int64)), pa.array(content[first].view(np.int64)), pa.array(counts)],
@@ -153,7 +158,7 @@ def _counted(texts: DataFrame, window: int, spread: np.ndarray) -> DataFrame:
 
 
 def _cut_out(texts: DataFrame, window: int, spread: np.ndarray, repeated: KeyFilter) -> DataFrame:
-    """(key, content, words, places) of the passages whose key is repeated, equal ones of a slice once."""
+    """(key, words, texts, starts) of the passages whose key is repeated, equal ones of a slice once with all places."""
     def cut(batches):
         for words, edges, text_keys, starts, ends, keys, content in _documents(batches, window, spread):
             some = repeated.may_hold(keys)
@@ -161,17 +166,32 @@ def _cut_out(texts: DataFrame, window: int, spread: np.ndarray, repeated: KeyFil
             _, first, same = np.unique(content, return_index=True, return_inverse=True)
             order = np.argsort(same, kind="stable")
             document = np.searchsorted(edges, starts[order], side="right") - 1
-            places = pa.StructArray.from_arrays(
-                [pa.array(text_keys[document]), pa.array((starts[order] - edges[document]).astype(np.int32))],
-                ["text_key", "start"])
-            counts = np.concatenate([[0], np.cumsum(np.bincount(same, minlength=len(first)))]).astype(np.int32)
-            texts = [b" ".join(words[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            places = text_keys[document], (starts[order] - edges[document]).astype(np.int32)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(same, minlength=len(first)))]).astype(np.int32))
+            found = [b" ".join(words[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[first].view(np.int64)), pa.array(content[first].view(np.int64)),
-                 pa.array(texts, pa.string()), pa.ListArray.from_arrays(pa.array(counts), places)],
-                ["key", "content", "words", "places"])
-
-    return texts.mapInArrow(cut, "key long, content long, words string, places array<struct<text_key long, start int>>")
+                [pa.array(keys[first].view(np.int64)), pa.array(found, pa.string()),
+                 *[pa.ListArray.from_arrays(offsets, pa.array(place)) for place in places]],
+                ["key", "words", "texts", "starts"])
+
+    return texts.mapInArrow(cut, "key long, words string, texts array<long>, starts array<int>")
+
+
+def search_shard(shard: pd.DataFrame, window: int) -> pd.DataFrame:
+    """The repeated word ranges (text_key, start, end) at all places of a shard's passages."""
+    kind, words = pd.factorize(shard["words"])
+    copies = np.bincount(kind, weights=shard["texts"].map(len)).astype(np.int64)
+    passage, start, end = search(words.tolist(), copies, window)
+    order = np.argsort(passage, kind="stable")
+    edges = np.searchsorted(passage[order], np.arange(len(words) + 1))
+    # Each place of a passage has all the ranges found in it.
+    places = np.repeat(kind, shard["texts"].map(len))
+    texts, starts = np.concatenate(shard["texts"].to_numpy()), np.concatenate(shard["starts"].to_numpy())
+    ranges = np.diff(edges)[places]
+    place = np.repeat(np.arange(len(places)), ranges)
+    nth = np.arange(len(place)) - np.repeat(np.cumsum(ranges) - ranges, ranges)
+    found = order[edges[places[place]] + nth]
+    return pd.DataFrame({"text_key": texts[place], "start": starts[place] + start[found], "end": starts[place] + end[found]})
 
 
 def remove_ranges(text: str, ranges: list) -> tuple:
@@ -204,24 +224,17 @@ def remove_repeats(documents: DataFrame, text_column: str = "text", window: int
     common = [row.key for row in counts.where(F.col("kinds") > many_passages).select("key").toLocalIterator()]
     if common:
         spread = np.sort(np.array(common, dtype=np.int64).view(np.uint64))
-        counts = stored(_counted(texts, window, spread).where("n > 1"), "spread-keys")
-    passages = stored(_cut_out(texts, window, spread, KeyFilter.of(counts, "key")), "passages")
-
-    kinds = passages.groupBy("key", "content", "words").agg(F.sum(F.size("places")).alias("copies"))
-    shards = max(1, -(-passages.count() * 2 * window // shard_words))
-
-    def find(shard: pd.DataFrame) -> pd.DataFrame:
-        passage, start, end = search(shard["words"].tolist(), shard["copies"].to_numpy(), window)
-        return pd.DataFrame({"key": shard["key"].to_numpy()[passage], "content": shard["content"].to_numpy()[passage],
-                             "start": start, "end": end})
-
-    found = stored(kinds.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInPandas(
-        find, "key long, content long, start int, end int"), "repeats")
+        alone = stored(_counted(texts, window, spread).where("n > 1"), "window-keys")
+        counts = counts.where(F.col("kinds") <= many_passages).unionByName(alone)
+
+    kinds = counts.agg(F.sum("kinds")).first()[0] or 0
+    shards = -(-kinds * 2 * window // shard_words) or 1
+    passages = _cut_out(texts, window, spread, KeyFilter.of(counts, "key"))
+    repeats = passages.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards))).applyInPandas(
+        lambda shard: search_shard(shard, window), "text_key long, start int, end int")
     key, spot = free_name(documents.columns, "text_key"), free_name(documents.columns, "ranges")
-    place = passages.join(found.withColumnsRenamed({"start": "from", "end": "to"}), ["key", "content"]).select(
-        "from", "to", F.inline("places"))
-    ranges = stored(place.groupBy(F.col("text_key").alias(key)).agg(F.collect_set(F.struct(
-        (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))).alias(spot)), "ranges")
+    ranges = stored(repeats.groupBy(F.col("text_key").alias(key)).agg(
+        F.collect_set(F.struct("start", "end")).alias(spot)), "ranges")
 
     @F.pandas_udf("text string, words long")
     def without(text: pd.Series, ranges: pd.Series) -> pd.DataFrame:
