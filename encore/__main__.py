@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.jobs import checks, dimensions, facts, loads, reports, staging, storage
+from encore.jobs import checks, dimensions, facts, listening, loads, reports, staging, storage, upkeep
 
-MODULES = (reports, checks, dimensions, facts, staging, storage, loads)
+MODULES = (reports, checks, dimensions, facts, staging, storage, loads, listening, upkeep)
 
 
 def available_jobs() -> dict:

@@ -23,6 +23,12 @@ def plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_play_columns(filter_plays(table(spark, data_dir, "play_log")))
 
 
+def all_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(start_time, user_id, level) of every play: those that earlier loads stored and those of the log."""
+    columns = ["start_time", "user_id", "level"]
+    return table(spark, data_dir, "loaded_plays").select(*columns).unionByName(plays(spark, data_dir).select(*columns))
+
+
 def catalog_dims(spark: SparkSession, data_dir: str):
     """(songs, artists, lookup) of the deduplicated catalog."""
     catalog = table(spark, data_dir, "song_catalog")
@@ -66,6 +72,11 @@ plays AS (
          TRY_CAST(userId AS BIGINT) AS user_id
   FROM play_log WHERE page = 'NextSong')"""
 
+ALL_PLAYS_CTE = PLAYS_CTE + """,
+all_plays AS (
+  SELECT start_time, user_id, level FROM loaded_plays WHERE user_id IS NOT NULL
+  UNION ALL SELECT start_time, user_id, level FROM plays WHERE user_id IS NOT NULL)"""
+
 EXACT_FACT_CTE = """
 fact AS (
   SELECT p.start_time, p.user_id, p.level, l.song_id, l.artist_id,

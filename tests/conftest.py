@@ -21,6 +21,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def small(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from encore.jobs import common, loads, reports, storage
+from encore.jobs import common, facts, loads, reports, storage
 from encore.operators.facts import DENSE_ORDER, dense_ids
 from encore.plans import loads as L
 from encore.plans import star
@@ -91,7 +91,7 @@ def test_lake_build_rerun_replaces(spark, small, scratch):
     log = common.table(spark, small, "play_log")
     first = star.lake_build(spark, catalog, log, scratch).count()
     second = star.lake_build(spark, catalog, log, scratch).count()
-    assert first == second == common.exact_fact(spark, small).count()
+    assert first == second == facts.fact_plays_lake(spark, small).count()
 
 
 def test_user_merge_rerun_is_stable(spark, small, scratch):

@@ -2,10 +2,10 @@
 
 import pytest
 
-from encore.jobs import checks, dimensions, facts, loads, reports, staging, storage
+from encore.jobs import checks, dimensions, facts, listening, loads, reports, staging, storage, upkeep
 from oracle import compare
 
-MODULES = [reports, checks, dimensions, facts, staging, storage, loads]
+MODULES = [reports, checks, dimensions, facts, staging, storage, loads, listening, upkeep]
 
 
 def _jobs_with_sql():
