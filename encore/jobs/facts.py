@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.keys import play_hash_key
-from encore.functions.time import epoch_ms_to_text, epoch_ms_to_timestamp
-from encore.jobs.common import CATALOG_CTES, FACT_SQL_PREFIX, catalog_dims, exact_fact, table
+from encore.functions.time import epoch_ms_to_text, epoch_ms_to_timestamp, weekday_number
+from encore.jobs.common import CATALOG_CTES, FACT_SQL_PREFIX, PLAYS_CTE, catalog_dims, exact_fact, table
 from encore.operators.catalog import artists_dim, song_lookup, songs_dim
 from encore.operators.dedup import distinct_rows
-from encore.operators.events import filter_plays as keep_plays
+from encore.operators.dimensions import users_dim
+from encore.operators.events import filter_plays as keep_plays, with_play_columns
 from encore.operators.facts import (DENSE_ORDER, dense_ids, fact_values, hourly_fact_values,
                                     with_open_ids, with_year_month)
-from encore.operators.matching import match_by_name, match_exact, match_rounded
+from encore.operators.matching import match_by_name, match_exact, match_nearest, match_rounded
 
 MATCH_COLUMNS = ["sessionId", "itemInSession", "ts", "song", "artist", "length", "song_id",
                  "artist_id"]
@@ -168,3 +169,48 @@ SELECT CAST(row_number() OVER (ORDER BY start_time ASC NULLS FIRST, user_id ASC
          session_id ASC NULLS FIRST, location ASC NULLS FIRST, user_agent ASC NULLS FIRST) - 1
          AS BIGINT) AS songplay_id, *
 FROM fact"""
+
+
+def match_plays_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play with the one catalog record closest to it in duration, at most a second off."""
+    matched = match_nearest(keep_plays(table(spark, data_dir, "play_log")), table(spark, data_dir, "song_catalog"))
+    return matched.select(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "ts",
+                          "length", "song_id", "artist_id", "duration", "distance")
+
+
+MATCH_PLAYS_NEAREST_SQL = """
+WITH keys AS (SELECT DISTINCT song, artist, length FROM play_log WHERE page = 'NextSong'),
+ranked AS (
+  SELECT k.*, c.song_id, c.artist_id, c.duration, abs(k.length - c.duration) AS distance
+  FROM keys k JOIN song_catalog c ON k.song = c.title AND k.artist = c.artist_name AND abs(k.length - c.duration) <= 1
+  QUALIFY row_number() OVER (PARTITION BY k.song, k.artist, k.length
+    ORDER BY abs(k.length - c.duration), c.song_id, c.artist_id, c.duration) = 1)
+SELECT sessionId AS session_id, itemInSession AS item_in_session, ts, p.length, song_id, artist_id, duration, distance
+FROM play_log p LEFT JOIN ranked r ON p.song = r.song AND p.artist = r.artist AND p.length = r.length
+WHERE page = 'NextSong'"""
+
+
+def flat_plays_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play of the exact-match fact with its user's, song's, artist's and calendar attributes."""
+    songs, artists, lookup = catalog_dims(spark, data_dir)
+    named = songs.join(artists.select("artist_id", "name", F.col("location").alias("artist_location")), "artist_id")
+    plays = with_play_columns(keep_plays(table(spark, data_dir, "play_log")))
+    matched = match_exact(plays, named, carry=["title", "year", "duration", "name", "artist_location"])
+    users = users_dim(plays).select("user_id", F.col("gender").alias("user_gender"))
+    return matched.join(users, "user_id", "left").select(
+        "start_time", F.hour("start_time").alias("hour"), weekday_number("start_time").alias("weekday"), "user_id",
+        F.col("user_gender").alias("gender"), "level", F.col("sessionId").alias("session_id"), "location", "song_id", "title",
+        F.col("year").alias("song_year"), "duration", "artist_id", F.col("name").alias("artist_name"), "artist_location")
+
+
+FLAT_PLAYS_TABLE_SQL = "WITH " + CATALOG_CTES + "," + PLAYS_CTE + """,
+users AS (
+  SELECT user_id, gender FROM plays WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, firstName NULLS LAST, lastName NULLS LAST,
+    gender NULLS LAST, level NULLS LAST) = 1)
+SELECT p.start_time, CAST(hour(p.start_time) AS INTEGER) AS hour, CAST(dayofweek(p.start_time) AS INTEGER) AS weekday,
+       p.user_id, u.gender, p.level, p.sessionId AS session_id, p.location, s.song_id, s.title, s.year AS song_year,
+       s.duration, a.artist_id, a.name AS artist_name, a.location AS artist_location
+FROM plays p LEFT JOIN (songs s JOIN artists a ON s.artist_id = a.artist_id)
+  ON p.song = s.title AND p.artist = a.name AND p.length = s.duration
+LEFT JOIN users u ON p.user_id = u.user_id"""

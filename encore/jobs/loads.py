@@ -121,3 +121,27 @@ FROM p LEFT JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
 
 
 HOURLY_CHECKED_LOAD_SQL = _hourly_sql()
+
+
+def hourly_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one hourly run into an empty store found: rejected lines (seq 0) and its ten dimension checks."""
+    result = star.hourly_run(spark, table(spark, data_dir, "log_lines"), table(spark, data_dir, "song_catalog"),
+                             scratch_dir(spark, "hourly"), stop=False)
+    rejected = spark.createDataFrame([(0, "log_lines", "rejected_lines", "line", result.rejected_lines, None)],
+                                     result.report.schema)
+    return rejected.unionByName(result.report)
+
+
+def lake_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time table that a full lake build stores, weekdays numbered from Sunday = 1."""
+    root = scratch_dir(spark, "lake")
+    star.lake_build(spark, table(spark, data_dir, "song_catalog"), table(spark, data_dir, "play_log"), root)
+    return read_parquet(spark, f"{root}/time", TIME)
+
+
+def _dimension_sql(name: str) -> str:
+    from encore.jobs import dimensions
+    return getattr(dimensions, name)
+
+
+LAKE_TIME_TABLE_SQL = _dimension_sql("DIM_TIME_LAKE_SQL")

@@ -15,7 +15,7 @@ from encore.operators.events import filter_plays, with_play_columns
 from encore.operators.facts import with_year_month
 from encore.plans.loads import append_by_position, copy_table
 from encore.schemas import ARTISTS, LOADED_PLAYS, SONGPLAYS, SONGPLAYS_BY_MONTH, SONGS, USERS
-from encore.sinks.parquet import append_table, replace_table, round_trip, write_clustered
+from encore.sinks.parquet import append_table, replace_table, round_trip, write_clustered, write_interleaved
 from encore.sinks.scratch import scratch_dir
 from encore.sources.tables import read_parquet
 
@@ -103,6 +103,14 @@ SELECT *, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INT
 FROM loaded_plays WHERE start_time IS NOT NULL"""
 
 
+def plays_two_key_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact laid out by user and time together; returns the size and key ranges of its 64 parts."""
+    path = scratch_dir(spark, "two-keys") + "/songplays"
+    write_interleaved(table(spark, data_dir, "loaded_plays"), path, ["user_id", "start_time"], parts=64)
+    limits = [limit(key).alias(f"{name}_{key}") for key in ("user_id", "start_time") for name, limit in (("min", F.min), ("max", F.max))]
+    return spark.read.parquet(path).groupBy("part").agg(F.count(F.lit(1)).alias("plays"), *limits)
+
+
 def _dimension_sql(name: str) -> str:
     from encore.jobs import dimensions
     return getattr(dimensions, name)

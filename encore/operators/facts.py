@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.keys import play_hash_key, strict_cast, user_id_long
+from encore.functions.names import free_name
 from encore.functions.time import epoch_ms_to_timestamp
 from encore.schemas import FACT_VALUE_COLUMNS
 from encore.sinks.scratch import cut_lineage
@@ -56,21 +57,20 @@ def dense_ids(df: DataFrame, order_cols, id_col: str = "songplay_id", start=0) -
 
     ``start`` may be an int or a long column expression evaluating to a constant.
     """
-    base = cut_lineage(df).withColumn("_tag", F.monotonically_increasing_id())
-    sort_cols = [F.col(c).asc_nulls_first() for c in order_cols] + [F.col("_tag").asc()]
+    tag, part, place, rows, offset = (free_name([*df.columns, id_col], n) for n in ("_tag", "_part", "_place", "_rows", "_offset"))
+    base = cut_lineage(df).withColumn(tag, F.monotonically_increasing_id())
+    sort_cols = [F.col(c).asc_nulls_first() for c in order_cols] + [F.col(tag).asc()]
     ranged = cut_lineage(base.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols))
     pid = F.spark_partition_id().cast("long")
-    positioned = (ranged
-                  .withColumn("_pid", pid)
-                  .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid, 33)))
-    counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    positioned = ranged.withColumns({part: pid, place: F.monotonically_increasing_id() - F.shiftleft(pid, 33)})
+    counts = positioned.groupBy(part).agg(F.count(F.lit(1)).alias(rows))
     # One row per partition: a bounded table, safe to order on one task and broadcast.
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, F.coalesce(F.sum(rows).over(earlier), F.lit(0)).alias(offset))
     start_col = start if not isinstance(start, int) else F.lit(start).cast("long")
-    numbered = positioned.join(F.broadcast(offsets), "_pid")
+    numbered = positioned.join(F.broadcast(offsets), part)
     out_cols = [c for c in df.columns if c != id_col]
-    return numbered.select((start_col + F.col("_off") + F.col("_pos")).alias(id_col), *out_cols)
+    return numbered.select((start_col + F.col(offset) + F.col(place)).alias(id_col), *out_cols)
 
 
 def hourly_fact_values(matched: DataFrame, keep=()) -> DataFrame:

@@ -9,6 +9,8 @@ never match (plain ``=``, not null-safe).
 * ``rounded`` raw catalog records: title = song, the record's own artist_name =
   artist, and durations equal after rounding to whole seconds
 
+* ``nearest`` (:func:`match_nearest`) raw records, the one closest in duration for each play
+
 The lookup side grows with the catalog, so no broadcast is forced: Spark
 broadcasts it when its measured size is under the broadcast threshold, and
 otherwise sort-merge joins with adaptive skew splitting for hot songs.
@@ -65,6 +67,31 @@ def match_rounded(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return out.drop("_length_whole")
 
 
+def match_nearest(plays: DataFrame, catalog: DataFrame, within: float = 1.0) -> DataFrame:
+    """Plays with song_id, artist_id, duration and distance of the one record closest in duration.
+
+    Records count with equal title and artist name and a duration at most ``within`` seconds off;
+    ties go to the smallest (song_id, artist_id, duration). Plays without one keep NULLs, and
+    every play gives one row.
+
+    Durations are filed in bins as wide as ``within``, so a play's candidates lie in its own bin or
+    next to it and a title with very many recordings isn't compared whole. Plays that agree in song,
+    artist and length are matched once.
+    """
+    bin_of = lambda seconds: F.floor(seconds / within)
+    records = catalog.select(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.struct("song_id", "artist_id", "duration").alias("record"),
+        F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: bin_of(F.col("duration")) + step)).alias("bin")).distinct()
+    keys = plays.select("song", "artist", "length").distinct().withColumn("bin", bin_of(F.col("length")))
+    distance = F.abs(F.col("length") - F.col("record.duration"))
+    best = (keys.join(records, ["song", "artist", "bin"]).where(distance <= within).groupBy("song", "artist", "length")
+            .agg(F.min(F.struct(distance.alias("distance"), "record")).alias("best")))
+    best = best.select(*[F.col(c).alias(f"_{c}") for c in ("song", "artist", "length")], "best")
+    same = [plays[c] == best[f"_{c}"] for c in ("song", "artist", "length")]
+    return plays.join(best, same, "left").select(
+        *[plays[c] for c in plays.columns], "best.record.song_id", "best.record.artist_id", "best.record.duration", "best.distance")
+
+
 def match_plays(plays: DataFrame, catalog: DataFrame, rule: str = "exact",
                 dedup_songs: bool = True) -> DataFrame:
     """Apply one of the named match rules against catalog records."""

@@ -33,7 +33,8 @@ from encore.operators.matching import match_by_name, match_exact, match_rounded
 from encore.schemas import (ARTISTS, ARTISTS_HOURLY, SONGPLAYS, SONGPLAYS_BY_MONTH,
                             SONGPLAYS_HOURLY, SONGS, SONGS_HOURLY, STAGED_EVENTS, STAGED_SONGS, TIME,
                             TIME_HOURLY, USERS, USERS_HOURLY, EVENT_FIELDS)
-from encore.sinks.parquet import append_table, ensure_table, replace_table, write_partitioned
+from encore.sinks.parquet import ensure_table, replace_table, write_partitioned
+from encore.sinks.scratch import cut_lineage
 from encore.sources import json_lines
 from encore.sources.tables import read_parquet
 
@@ -157,6 +158,7 @@ HOURLY_CHECKS = [
 HOURLY_FACT = T.StructType(SONGPLAYS_HOURLY.fields
                            + [T.StructField("log_file", T.StringType(), True),
                               T.StructField("line_no", T.IntegerType(), True),
+                              T.StructField("run", T.IntegerType(), True),
                               T.StructField("file_date", T.DateType(), True)])
 QUARANTINE = T.StructType([T.StructField("log_file", T.StringType(), True),
                            T.StructField("line_no", T.IntegerType(), True),
@@ -172,8 +174,20 @@ class HourlyResult:
     report: DataFrame
 
 
+def file_dates_of(plays: DataFrame) -> list:
+    """The dates of the daily files that hold these plays; None stands for files without a date."""
+    return [row.file_date for row in plays.select(file_date("log_file").alias("file_date")).distinct().collect()]
+
+
+def stored_lines(spark: SparkSession, root: str, file_dates: list) -> DataFrame:
+    """The hourly fact's rows from files of the given dates; folders of other dates are not read."""
+    dated = F.col("file_date").isin([date for date in file_dates if date is not None])
+    wanted = dated | F.col("file_date").isNull() if None in file_dates else dated
+    return read_parquet(spark, f"{root}/songplays", HOURLY_FACT).where(wanted)
+
+
 def hourly_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root: str,
-               checks=None, stop: bool = True) -> HourlyResult:
+               checks=None, stop: bool = True, run: int = None) -> HourlyResult:
     """One hourly run over raw log lines and catalog records.
 
     1. Stage: lines are parsed ignoring key case; rejected lines go to
@@ -181,9 +195,12 @@ def hourly_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root:
     2. Fact: plays matched on rounded duration against raw staged records,
        MD5 key. A line is known by its file and number, both kept in the stored
        fact, and only plays of lines not stored yet are appended: a daily file may
-       grow between runs, and a rerun over the same lines adds no rows.
-    3. Dimensions: users, songs, artists replaced from staging; time replaced
-       from the whole stored fact.
+       grow between runs, and a rerun over the same lines adds no rows. The fact has
+       a folder for each file date, and only those of the arriving files are read, so
+       a run's cost follows its lines and not the store. ``run`` is a number kept with
+       the rows that this run appends.
+    3. Dimensions: users, songs, artists replaced from staging; time keeps its rows
+       and gains the start times of the arriving files' dates.
     4. Checks: keys present and unique, user values allowed. The full report is
        stored in ``check_report``; unless ``stop`` is off, the run then raises
        :class:`encore.operators.quality.DataCheckFailed` naming the first failure.
@@ -200,24 +217,26 @@ def hourly_run(spark: SparkSession, lines: DataFrame, catalog: DataFrame, root:
     songs_stage = _stored(spark, root, "staging_songs", STAGED_SONGS)
     plays = filter_plays(events)
     ensure_table(spark, f"{root}/songplays", HOURLY_FACT)
-    stored_fact = read_parquet(spark, f"{root}/songplays", HOURLY_FACT)
-    known = stored_fact.select("log_file", "line_no").distinct()
+    touched = file_dates_of(plays)
+    known = stored_lines(spark, root, touched).select("log_file", "line_no").distinct()
     fresh = plays.join(known, ["log_file", "line_no"], "left_anti")
 
     text_ids = plays.withColumn("userId", F.col("userId").cast("string"))
     fresh_ids = fresh.withColumn("userId", F.col("userId").cast("string"))
     matched = match_rounded(fresh_ids, songs_stage).withColumn("file_date", file_date("log_file"))
-    facts = hourly_fact_values(matched, keep=["log_file", "line_no", "file_date"])
+    facts = hourly_fact_values(matched.withColumn("run", F.lit(run).cast("int")), keep=["log_file", "line_no", "run", "file_date"])
     replace_table(facts, f"{root}/appended")
     appended = read_parquet(spark, f"{root}/appended", HOURLY_FACT)
-    append_table(appended, f"{root}/songplays")
-    stored_fact = read_parquet(spark, f"{root}/songplays", HOURLY_FACT)
+    write_partitioned(appended, f"{root}/songplays", "file_date", mode="append")
 
     users = users_dim(text_ids)
     replace_table(users.withColumn("user_id", F.col("user_id").cast("int")), f"{root}/users")
     replace_table(songs_dim_hourly(songs_stage), f"{root}/songs")
     replace_table(artists_dim_hourly(songs_stage), f"{root}/artists")
-    replace_table(as_hourly_time(time_dim_from_start_times(stored_fact)), f"{root}/time")
+    ensure_table(spark, f"{root}/time", TIME_HOURLY)
+    starts = _stored(spark, root, "time", TIME_HOURLY).select("start_time").unionByName(
+        stored_lines(spark, root, touched).select("start_time"))
+    replace_table(cut_lineage(as_hourly_time(time_dim_from_start_times(starts))), f"{root}/time")
 
     tables = {"users": _stored(spark, root, "users", USERS_HOURLY),
               "songs": _stored(spark, root, "songs", SONGS_HOURLY),

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.functions.keys import user_id_long
+from encore.functions.time import epoch_ms_to_timestamp
 from encore.operators import quality as Q
 from encore.operators.catalog import artists_dim, song_lookup, songs_dim
 from encore.operators.dimensions import merge_users, time_dim_from_start_times
@@ -12,7 +14,7 @@ from encore.operators.facts import fact_values
 from encore.operators.matching import match_exact
 from encore.plans.loads import max_value
 from encore.plans.star import HOURLY_CHECKS
-from encore.schemas import ARTISTS, FACT_VALUE_COLUMNS, SONGPLAYS, SONGS, TIME, USERS
+from encore.schemas import ARTISTS, FACT_VALUE_COLUMNS, PLAY_LOG, SONGPLAYS, SONGS, TIME, USERS
 from encore.sinks.scratch import cut_lineage
 from encore.sinks.store import is_published, publish, read_store, write_aside
 
@@ -105,3 +107,47 @@ def publish_checked(spark: SparkSession, root: str, load: str, tables: dict, che
         failed.setdefault(row.table_name, row)
     publish(spark, root, load, {name: folder for name, folder in written.items() if name not in failed})
     return failed
+
+
+#: Plays with the columns that a later match needs, and the load that matched them.
+WAITING_PLAYS = T.StructType([*SONGPLAYS.fields[1:], T.StructField("matched_load", T.StringType()),
+                              *[PLAY_LOG[name] for name in ("song", "artist", "length")]])
+
+
+def add_plays(spark: SparkSession, root: str, load: str, plays: DataFrame, catalog: DataFrame) -> None:
+    """Matches plays to the catalog and adds them; those without a match wait in a table of their own.
+
+    See :func:`match_waiting_plays`, which gives them another try.
+    """
+    if not is_published(spark, root, load):
+        waiting = plays.select(*[F.col(c) for c in ("song", "artist", "length")], *fact_inputs())
+        _match_into(spark, root, load, waiting, catalog, read_store(spark, root, "waiting_plays", WAITING_PLAYS))
+
+
+def match_waiting_plays(spark: SparkSession, root: str, load: str, catalog: DataFrame) -> None:
+    """Matches the waiting plays to a catalog that has grown; plays matched before are neither read nor changed."""
+    if not is_published(spark, root, load):
+        waiting = read_store(spark, root, "waiting_plays", WAITING_PLAYS)
+        _match_into(spark, root, load, waiting.drop("song_id", "artist_id", "matched_load"), catalog)
+
+
+def fact_inputs() -> list:
+    """The columns that plays have before they are matched, under the fact's names."""
+    return [epoch_ms_to_timestamp("ts").alias("start_time"), user_id_long("userId").alias("user_id"), "level",
+            F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent")]
+
+
+def _match_into(spark: SparkSession, root: str, load: str, plays: DataFrame, catalog: DataFrame, others: DataFrame = None) -> None:
+    matched = match_exact(plays, song_lookup(songs_dim(catalog), artists_dim(catalog))).withColumn(
+        "matched_load", F.when(F.col("song_id").isNotNull(), F.lit(load))).select(*WAITING_PLAYS.fieldNames())
+    matched = cut_lineage(matched)
+    left = matched.where("matched_load is null")
+    publish(spark, root, load,
+            {"waiting_plays": write_aside(left if others is None else left.unionByName(others), root, "waiting_plays")},
+            {"matched_plays": write_aside(matched.where("matched_load is not null"), root, "matched_plays")})
+
+
+def all_matched_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Matched and waiting plays together, with the load that matched each."""
+    both = [read_store(spark, root, name, WAITING_PLAYS) for name in ("matched_plays", "waiting_plays")]
+    return both[0].unionByName(both[1]).drop("song", "artist", "length")

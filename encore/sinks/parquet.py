@@ -1,10 +1,11 @@
 """Parquet writers: replace, append, folder partitions, bucketed and sorted tables."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.functions.names import free_name
 from encore.sources.tables import read_parquet
 
 
@@ -126,6 +127,35 @@ def write_clustered(df: DataFrame, table: str, path: str, buckets: int, key: str
      .sortBy(sort_key or key).option("path", path).saveAsTable(table))
 
 
+def interleaved_place(df: DataFrame, keys, bits: int = 5) -> Column:
+    """A number that orders rows by several keys at once: the bits of their ranks, taken in turn.
+
+    A key's rank is the number of its quantiles below the value, so each rank holds about as
+    many rows. The quantiles are one row, whatever the table's size. NULLs come first.
+    """
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    quantiles = df.agg(*[F.percentile_approx(key, shares, 10_000).alias(f"q{i}") for i, key in enumerate(keys)]).first()
+    ranks = [sum((F.coalesce(F.col(key) > F.lit(q), F.lit(False)).cast("int") for q in quantiles[i] or []), F.lit(0))
+             for i, key in enumerate(keys)]
+    place = F.lit(0)
+    for bit in reversed(range(bits)):
+        for rank in ranks:
+            place = place * 2 + F.shiftright(rank, bit).bitwiseAND(1)
+    return place
+
+
+def write_interleaved(df: DataFrame, path: str, keys, parts: int) -> None:
+    """Stores ``df`` in ``parts`` folders of about equal size, so that a filter on any one key skips most of them.
+
+    Rows that lie close in all keys lie together (see :func:`interleaved_place`). Rows equal in
+    that order are divided by the keys themselves, so a very common value fills several parts.
+    """
+    place = free_name(df.columns, "_place")
+    placed = df.withColumn(place, interleaved_place(df, keys)).repartitionByRange(parts, place, *keys, F.xxhash64(*df.columns))
+    (placed.sortWithinPartitions(place, *keys).drop(place).withColumn("part", F.spark_partition_id())
+     .write.mode("overwrite").partitionBy("part").parquet(path))
+
+
 def round_trip(spark: SparkSession, df: DataFrame, path: str, schema, partition_by=None,
                spread: str = "rebalance"):
     """Writes ``df`` (optionally into folder partitions) and reads it back with ``schema``."""

@@ -10,10 +10,10 @@ then stops (scheduled incremental runs); ``False`` keeps polling.
 Sinks are exactly-once or idempotent per micro-batch:
 
 * plays go to the Parquet file sink, which commits each batch's files once;
-* users are a keyed aggregate kept in the state store; every batch rewrites
-  the users table from it;
-* time rows are anti-joined against the stored table before appending, so a
-  replayed batch adds nothing twice;
+* users lie in folders by key, each with the time of its latest play; a batch merges
+  into the folders that hold its users, and merging it again changes nothing;
+* time rows are anti-joined against the stored rows of their months before appending,
+  so a replayed batch adds nothing twice;
 * staged lines are written into a folder per batch id, so a replayed batch
   overwrites its own output.
 """
@@ -24,14 +24,15 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from encore.functions.keys import play_hash_key, user_id_long
-from encore.functions.ordering import first_by
 from encore.functions.time import epoch_ms_to_timestamp
-from encore.operators.dimensions import LATEST_USER_ORDER, USER_COLUMNS, time_dim_from_start_times
+from encore.operators.dedup import keep_first
+from encore.operators.dimensions import LATEST_USER_ORDER, USER_COLUMNS, time_dim_from_start_times, user_rows
 from encore.operators.events import filter_plays
 from encore.operators.catalog import catalog_lookup
 from encore.operators.matching import match_exact
-from encore.schemas import PLAY_LOG, TIME
-from encore.sinks.parquet import ensure_table
+from encore.schemas import PLAY_LOG, TIME, USERS
+from encore.sinks.parquet import ensure_table, replace_partitions, write_partitioned
+from encore.sinks.scratch import cut_lineage
 from encore.sources import json_lines
 from encore.sources.text_lines import number_lines, text_scan
 from encore.sources.tables import read_parquet
@@ -91,52 +92,61 @@ def start_play_append(spark: SparkSession, landing: str, lookup: DataFrame, fact
     return _trigger(writer, available_now, interval).start()
 
 
+#: Folders of a users table; a batch rewrites only those of its own users.
+USER_FOLDERS = 64
+STORED_USERS = T.StructType([*USERS.fields, T.StructField("ts", T.LongType()), T.StructField("folder", T.IntegerType())])
+
+
+def merge_latest_users(plays: DataFrame, path: str, user_folders: int = USER_FOLDERS) -> None:
+    """Merges plays into a users table in which each user has the values of their latest play.
+
+    A play older than the stored one changes nothing, whatever order files arrive in. Folders
+    without users of these plays are neither read nor rewritten.
+    """
+    spark = plays.sparkSession
+    kept = [*USER_COLUMNS, "ts"]
+    latest = cut_lineage(keep_first(user_rows(plays), "user_id", LATEST_USER_ORDER, kept).withColumn(
+        "folder", F.pmod(F.xxhash64("user_id"), F.lit(user_folders)).cast("int")))
+    touched = [row.folder for row in latest.select("folder").distinct().collect()]
+    ensure_table(spark, path, STORED_USERS)
+    stored = read_parquet(spark, path, STORED_USERS).where(F.col("folder").isin(touched))
+    merged = keep_first(latest.unionByName(stored), ["user_id", "folder"], LATEST_USER_ORDER, [*kept, "folder"])
+    replace_partitions(cut_lineage(merged.select(*STORED_USERS.fieldNames())), path, "folder")
+
+
 def start_user_levels(spark: SparkSession, landing: str, users_path: str, checkpoint: str,
-                      available_now: bool = True, interval: str = "1 minute"):
+                      available_now: bool = True, interval: str = "1 minute", user_folders: int = USER_FOLDERS):
     """Keeps the users table current: per user, the values of the latest play seen so far.
 
-    The per-user choice is an aggregate (the smallest of a sort key that puts
-    the latest ``ts`` first), kept in the state store, so a late file with an
-    older play never overrides a newer one, whatever order files arrive in.
-    Each batch rewrites the users table from the complete aggregate.
+    Each batch is merged by :func:`merge_latest_users`. Choose ``user_folders`` once for a table.
     """
     plays = filter_plays(read_log_stream(spark, landing))
-    rows = (plays.select(user_id_long("userId").alias("user_id"),
-                         F.col("firstName").alias("first_name"),
-                         F.col("lastName").alias("last_name"), "gender", "level", "ts")
-            .where(F.col("user_id").isNotNull()))
-    payload = [c for c in USER_COLUMNS if c != "user_id"]
-    latest = rows.groupBy("user_id").agg(first_by(LATEST_USER_ORDER, payload).alias("_u"))
-
-    def replace_users(batch: DataFrame, batch_id: int) -> None:
-        batch.select("user_id", *[F.col("_u").getField(c).alias(c) for c in payload]) \
-            .write.mode("overwrite").parquet(users_path)
-
-    writer = (latest.writeStream.outputMode("complete").foreachBatch(replace_users)
+    writer = (plays.writeStream.foreachBatch(lambda batch, _: merge_latest_users(batch, users_path, user_folders))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
-def start_time_extension(spark: SparkSession, landing: str, time_path: str, checkpoint: str,
-                         sunday: int = 0, available_now: bool = True, interval: str = "1 minute"):
-    """Appends the calendar rows of play seconds not yet in the stored time table.
+def extend_time_table(start_times: DataFrame, path: str, sunday: int = 0) -> None:
+    """Adds the calendar rows of start times that the time table lacks.
 
-    The stored table is the only state: each batch's distinct seconds are
-    anti-joined against it, so seconds seen in earlier files are skipped and a
-    replayed batch appends nothing twice.
+    The table has folders by year and month; only those of the given start times are read.
     """
-    starts = filter_plays(read_log_stream(spark, landing)).select(
-        epoch_ms_to_timestamp("ts").alias("start_time"))
+    spark = start_times.sparkSession
+    rows = cut_lineage(time_dim_from_start_times(start_times, sunday))
+    months = [row.month for row in rows.select((F.col("year") * 12 + F.col("month")).alias("month")).distinct().collect()]
+    ensure_table(spark, path, TIME)
+    stored = read_parquet(spark, path, TIME).where((F.col("year") * 12 + F.col("month")).isin(months))
+    fresh = rows.join(stored.select("start_time"), "start_time", "left_anti")
+    write_partitioned(fresh.select(*TIME.fieldNames()), path, ["year", "month"], mode="append")
 
-    ensure_table(spark, time_path, TIME)
 
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        stored = read_parquet(batch.sparkSession, time_path, TIME).select("start_time")
-        fresh = (batch.where(F.col("start_time").isNotNull()).distinct()
-                 .join(stored, "start_time", "left_anti"))
-        time_dim_from_start_times(fresh, sunday).write.mode("append").parquet(time_path)
-
-    writer = starts.writeStream.foreachBatch(extend).option("checkpointLocation", checkpoint)
+def start_time_extension(spark: SparkSession, landing: str, time_path: str, checkpoint: str,
+                         sunday: int = 0, available_now: bool = True, interval: str = "1 minute"):
+    """Appends the calendar rows of play seconds not yet in the stored time table (see :func:`extend_time_table`)."""
+    starts = filter_plays(read_log_stream(spark, landing)).select(
+        epoch_ms_to_timestamp("ts").alias("start_time"))
+    writer = (starts.writeStream.foreachBatch(lambda batch, _: extend_time_table(batch, time_path, sunday))
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 

@@ -16,13 +16,18 @@ def test_no_python_udfs_or_local_checkpoints():
             assert word not in text, f"{word} in {path}"
 
 
-def test_driver_reads_are_one_row():
-    # The only rows brought to the driver: a one-row aggregate, the dates that a reload empties
-    # (no more than its range has days) and the first failed check.
-    sites = sorted((path.name, line.strip()) for path, text in SOURCES.items()
-                   for line in text.splitlines() if ".collect()" in line or ".first()" in line)
-    assert sites == [
-        ("loads.py", '.join(rebuilt.select("play_date").distinct(), "play_date", "left_anti").collect())'),
-        ("loads.py", 'row = df.agg(F.max(column).alias("m")).first()'),
-        ("quality.py", 'failed = report.where(~F.col("passed")).orderBy(order_col).limit(1).collect()'),
-    ]
+#: Rows that may come to the driver, by module: how many places, and why they are few.
+DRIVER_READS = {
+    "operators/quality.py": 1,   # the first failed check
+    "plans/loads.py": 2,         # a one-row aggregate; the dates that a reload empties
+    "plans/star.py": 1,          # the dates of the arriving daily files
+    "plans/store.py": 1,         # one row for each failed check
+    "sinks/parquet.py": 1,       # one row of quantiles
+    "sinks/store.py": 2,         # the folders in use; a one-row aggregate
+    "streaming/loads.py": 2,     # the user folders and the months that a batch touches
+}
+
+
+def test_driver_reads_are_few_and_known():
+    reads = {str(path.relative_to(ROOT)): text.count(".collect()") + text.count(".first()") for path, text in SOURCES.items()}
+    assert {path: n for path, n in reads.items() if n} == DRIVER_READS
