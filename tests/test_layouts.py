@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def test_hourly_runs_read_only_the_dates_of_their_files(spark, small, scratch, c
     known = star.stored_lines(spark, scratch, [day])
     assert {r.file_date for r in known.select("file_date").distinct().collect()} == {day}
     known.explain("formatted")
-    assert "PartitionFilters: [file_date" in capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[.*file_date", capsys.readouterr().out)
 
 
 def test_dense_ids_leave_columns_with_helper_names_alone(spark):
