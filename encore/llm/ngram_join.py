@@ -26,11 +26,13 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.common import (LOWER_ASCII, connected_components, hash_windows, hash_words, scramble,
                                sent_if_small, slices, stored, text_slices)
+from encore.llm.key_filter import KeyFilter
 
 BLOCK_ROWS = 4_000
 #: Partitions tried for a set that leaves too many parts of the one before empty.
@@ -199,7 +201,19 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
     rows = known.select("id", F.explode("signatures").alias("signature"))
     shared = stored(rows.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                     .where("first != last").select("signature", "first"), "shared")
-    near = rows.join(sent_if_small(shared), "signature").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    # Most signatures are not shared; a filter of fixed size drops them before they are moved again.
+    repeated = KeyFilter.of(shared, "signature")
+
+    @F.arrow_udf("array<long>")
+    def in_filter(signatures: pa.Array) -> pa.Array:
+        values = signatures.flatten()
+        held = repeated.may_hold(values.to_numpy(zero_copy_only=False))
+        before = np.concatenate([[0], np.cumsum(held)]).astype(np.int32)
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(signatures).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        return pa.ListArray.from_arrays(pa.array(before[ends]), values.filter(pa.array(held)))
+
+    near = (known.select("id", F.explode(in_filter("signatures")).alias("signature")).join(shared, "signature")
+            .select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
     blocks = connected_components(near)
 
     # One document stands for all with the same set.
