@@ -7,11 +7,11 @@ repeated passage, these runs lie inside it and cover all its lines.
 Documents are also cut into chunks of lines where their content says so: a chunk
 ends after a line when a rolling hash over the last lines meets a pattern. A line
 that is long enough to be a passage of its own is always a chunk of its own. Chunks
-find shorter repeats, which together can make up a passage.
+and runs under the least length are left out: two short repeats that stand side by
+side in one document may come from different places and make up no passage.
 
 A run or chunk found more than once, after comparing its bytes and not only its
-hash, stays at its first place; at the others it is removed where the repeated lines
-in a row reach the least length, so that short common lines stay.
+hash, stays at its first place and is removed at the others.
 """
 
 import numpy as np
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.common import (SLICE_CHARS, free_name, hash_words, scramble, sent_if_small, stored,
+from encore.functions.names import free_name
+from encore.llm.common import (SLICE_CHARS, hash_words, scramble, sent_if_small, stored,
                                text_slices)
 from encore.sinks.scratch import cut_lineage
 
@@ -51,7 +52,7 @@ def boundaries(hashes: np.ndarray, words: np.ndarray, passage_words: int = PASSA
 def find_spans(hashes: np.ndarray, words: np.ndarray, passage_words: int = PASSAGE_WORDS) -> tuple:
     """(starts, ends, hashes) of one document's chunks and shortest passages, each range of lines once.
 
-    The document is given by its lines' hashes and word counts; ranges without words are left out.
+    The document is given by its lines' hashes and word counts; ranges under ``passage_words`` are left out.
     """
     lines, before = len(words), np.concatenate([[0], np.cumsum(words)])
     cuts = boundaries(hashes, words, passage_words)
@@ -63,7 +64,7 @@ def find_spans(hashes: np.ndarray, words: np.ndarray, passage_words: int = PASSA
         (filled * (lines + 1) + ends)[ends <= lines],
         (starts * (lines + 1) + filled + 1)[starts >= 0]]))
     starts, ends = np.divmod(ranges, lines + 1)
-    some = before[ends] > before[starts]
+    some = before[ends] - before[starts] >= passage_words
     starts, ends = starts[some], ends[some]
     # A polynomial over the line hashes; dividing by the power at its start makes it the same at any place.
     powers, inverses = (np.cumprod(np.full(lines, base, dtype=np.uint64)) for base in (BASE, INVERSE))

@@ -228,3 +228,13 @@ def test_pipeline_stages_take_odd_rows_and_keep_clean_documents(spark, scratch):
                 assert result.columns == docs.columns
             docs = corpus_pipeline.stored(result, "test")
         assert {r.doc_id for r in docs.collect()} >= {r[0] for r in rows if (r[0] or 0) >= 1_000}
+
+
+def test_short_repeats_from_different_documents_stay(spark):
+    # Three lines of ten words that stand together only here; each is repeated in a document of its own.
+    chance = random.Random(8)
+    lines = [" ".join(chance.choice(WORDS) for _ in range(10)) + "." for _ in range(60)]
+    texts = ["\n".join(lines[i:i + 3]) for i in range(0, 60, 3)]
+    texts += [f"{prose(chance, 2)}\n{line}\n{prose(chance, 2)}" for line in lines]
+    left = dedup_lines(documents(spark, [(i, t, i, None) for i, t in enumerate(reversed(texts))])).collect()
+    assert {r.text for r in left} == set(texts) and sum(r.removed_words for r in left) == 0
