@@ -12,6 +12,8 @@ from encore.sinks.scratch import cut_lineage, scratch_dir
 #: Text handled at once inside a task, so memory follows this bound and not the batch's row count.
 SLICE_CHARS = 1_000_000
 
+ROW_GROUP_BYTES = 16 << 20
+
 LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -20,9 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Writes rows to a new table in the shared folder and reads it: compact, and safe from lost executors."""
+    """Writes rows to a new table in the shared folder and reads it: compact, and safe from lost executors.
+
+    Small row groups bound what a task holds of them, texts above all.
+    """
     path = scratch_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -39,14 +44,6 @@ def sent_if_small(rows: DataFrame, limit: int = 1_000_000, lists: str = None) ->
     return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
 
 
-def free_name(columns, wanted: str) -> str:
-    """``wanted``, with underscores put before it until no given column has that name."""
-    taken = {c.lower() for c in columns}
-    while wanted.lower() in taken:
-        wanted = f"_{wanted}"
-    return wanted
-
-
 def slices(texts, limit: int = SLICE_CHARS):
     """Consecutive (start, end) ranges of ``texts`` holding about ``limit`` characters or one text."""
     return _ranges((len(text or "") for text in texts), limit)

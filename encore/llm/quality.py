@@ -19,10 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import free_name, hash_windows, hash_words, scramble, slices
+from encore.functions.names import free_name
+from encore.llm.common import hash_windows, hash_words, scramble, text_slices
 
 BOILERPLATE = re.compile(
     r"cookie|javascript|privacy policy|terms of (?:use|service)|all rights reserved|lorem ipsum"
@@ -117,24 +119,29 @@ def judge(texts: list, rules: QualityRules) -> pd.DataFrame:
     return out
 
 
-RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, lost_chars long, "
-          "main_failure string, clean_text string, n_repeat_words long, base_failed boolean, "
-          "kept boolean")
+SPARK_TYPES = {pa.int64(): "long", pa.string(): "string", pa.bool_(): "boolean"}
+RESULT = [pa.field(name, kind) for kind, names in (
+    (pa.int64(), "n_words word_chars n_symbols n_dup_lines lost_chars n_repeat_words"),
+    (pa.string(), "main_failure clean_text"), (pa.bool_(), "base_failed kept")) for name in names.split()]
 
 
 def quality(documents: DataFrame, text_column: str = "text", rules: QualityRules = QualityRules(),
-            result_column: str = "quality") -> DataFrame:
-    """Adds a struct column with the line-first measures, cleaned text and verdict of each document.
+            result_column: str = "quality", with_text: bool = False) -> DataFrame:
+    """Adds a struct column with the line-first measures and verdict of each document.
+
+    With ``with_text`` its field ``clean_text`` holds the text without its failed lines.
 
     No row is dropped or merged and nothing is shuffled. A NULL or empty text has
     no words and so fails the base rules. A column already called
     ``result_column`` is replaced.
     """
-    @F.pandas_udf(RESULT)
-    def measure(text: pd.Series) -> pd.DataFrame:
-        texts = text.tolist()
-        parts = [judge(texts[a:b], rules) for a, b in slices(texts)]
-        return pd.concat(parts, ignore_index=True) if parts else judge([], rules)
+    fields = [field for field in RESULT if with_text or field.name != "clean_text"]
+
+    @F.arrow_udf(", ".join(f"{field.name} {SPARK_TYPES[field.type]}" for field in fields))
+    def measure(text: pa.Array) -> pa.Array:
+        parts = [pa.RecordBatch.from_pandas(judge(texts, rules), pa.schema(fields), preserve_index=False).to_struct_array()
+                 for texts in text_slices(text)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
 
     return documents.withColumn(result_column, measure(text_column))
 
@@ -143,5 +150,5 @@ def clean_documents(documents: DataFrame, text_column: str = "text",
                     rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that pass, with failed lines removed from their text; other columns unchanged."""
     verdict = free_name(documents.columns, "quality")
-    judged = quality(documents, text_column, rules, verdict).where(F.col(f"{verdict}.kept"))
+    judged = quality(documents, text_column, rules, verdict, with_text=True).where(F.col(f"{verdict}.kept"))
     return judged.withColumn(text_column, F.col(f"{verdict}.clean_text")).drop(verdict)

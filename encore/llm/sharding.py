@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import free_name, scramble
+from encore.functions.names import free_name
+from encore.llm.common import scramble
 from encore.operators.facts import dense_ids
 
 ROUNDS = 6

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import free_name, hash_each, hash_windows, scramble, sent_if_small, stored, text_slices
+from encore.functions.names import free_name
+from encore.llm.common import hash_each, hash_windows, scramble, sent_if_small, stored, text_slices
 from encore.llm.fm_index import FMIndex
 from encore.llm.key_filter import KeyFilter
 

@@ -15,9 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.common import text_slices
+
 #: Insults and threats in common use, as whole words.
 LEXICON = (
     "arsehole asshole bastard bitch clown coward creep disgusting dumb dumbass fool freak garbage "
@@ -131,7 +134,8 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
           label_column: str = "toxic", sample_rows: int = 12_000, most_patterns: int = 300) -> ToxicityModel:
     """Fits the voters, the label model and the classifier.
 
-    The fit uses at most ``sample_rows`` labels, chosen by a hash of the id. They
+    The fit uses at most ``sample_rows`` labels, chosen by a hash of the id, and the
+    ``most_patterns`` patterns that the labels attest best; both bound its cost. The labels
     are chosen before any text is read and so few that they are sent to every
     task: no text is moved, and only votes reach the driver. Rows without an id,
     a text or a label are left out. Without any label the stated lexicon decides.
@@ -170,8 +174,8 @@ def score(documents: DataFrame, model: ToxicityModel, text_column: str = "text",
 
     Rows are neither moved nor merged. A column called ``score_column`` is replaced.
     """
-    @F.pandas_udf("double")
-    def scores(text: pd.Series) -> pd.Series:
-        return pd.Series([model.score(value or "") for value in text], dtype="float64")
+    @F.arrow_udf("double")
+    def scores(text: pa.Array) -> pa.Array:
+        return pa.array([model.score(value or "") for texts in text_slices(text) for value in texts], pa.float64())
 
     return documents.withColumn(score_column, scores(F.col(text_column)))
