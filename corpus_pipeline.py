@@ -8,7 +8,8 @@ similar documents. The last stage packs what is left into training sequences.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import free_name, read_table, sent_if_small, stored
+from encore.functions.names import free_name
+from encore.llm.common import read_table, sent_if_small, stored
 from encore.llm.jobs import TOXIC_FROM, held_out, tokenizer_file
 from encore.llm.line_dedup import dedup_lines
 from encore.llm.ngram_join import Similarity, similar_groups
