@@ -4,10 +4,12 @@ Lengths are small whole numbers, so the whole corpus is described by how many
 pieces have each length: at most ``capacity`` numbers, however large the corpus.
 The bin completion search runs on those counts. Around the largest piece left it
 enumerates the fillings of the sequence that no other filling dominates, applies
-one as often as the counts allow, and goes on. Best-fit completion gives the
-first solution; branches whose waste already rules out a better one are cut, and
-the search ends at the least possible number of sequences or after ``nodes``
-steps. Spark then numbers the pieces of each length and looks up each one's place.
+one some number of times, and goes on. Best-fit completion gives the first
+solution; branches whose waste already rules out a better one are cut. A first
+sweep looks only at the closest fillings, applied as often as the counts allow;
+a second one leaves nothing out. The search ends at the least possible number of
+sequences, when no branch is left, or after ``nodes`` steps of each sweep. Spark
+then numbers the pieces of each length and looks up each one's place.
 """
 
 import json
@@ -30,13 +32,12 @@ from encore.sinks.scratch import cut_lineage
 END_OF_DOCUMENT = 0
 
 
-def fillings(counts: np.ndarray, capacity: int, largest: int, most: int = 4) -> list:
-    """Undominated ways to fill a sequence that holds ``largest``, least waste first.
+def closest_fillings(counts: np.ndarray, capacity: int, largest: int, most: int = 4) -> list:
+    """A few ways to fill a sequence that holds ``largest``, least waste first.
 
-    ``counts[l]`` pieces of length ``l`` are left, ``largest`` among them. A filling
-    is dominated when another one holds its pieces replaced by pieces as long or
-    longer. One to three more pieces are combined; space left after that is
-    filled with the best fitting pieces, so no filling leaves room for any piece.
+    ``counts[l]`` pieces of length ``l`` are left, ``largest`` among them. One to
+    three more pieces are combined; space left after that is filled with the best
+    fitting pieces, so no filling leaves room for any piece.
     """
     counts = counts.copy()
     counts[largest] -= 1
@@ -79,6 +80,55 @@ def fillings(counts: np.ndarray, capacity: int, largest: int, most: int = 4) ->
     return [f for _, f in sorted(found, key=lambda x: x[0])]
 
 
+def fillings(counts: np.ndarray, capacity: int, largest: int):
+    """Every undominated way to fill a sequence that holds ``largest``, found as it is asked for.
+
+    Sets of pieces come in order, longest pieces first; each dominated one gives
+    None, so that a caller can count the steps.
+    """
+    left, at, chosen = capacity - largest, 0, []
+    unused = counts[:left + 1].tolist()
+    if largest <= left:
+        unused[largest] -= 1
+    lengths = [x for x in range(left, 0, -1) if unused[x] > 0]
+    while True:
+        while at < len(lengths):
+            if lengths[at] <= left and unused[lengths[at]]:
+                chosen.append(at)
+                unused[lengths[at]] -= 1
+                left -= lengths[at]
+            else:
+                at += 1
+        pieces = [lengths[i] for i in chosen]
+        yield None if dominated(pieces, [x for x in lengths if unused[x]], left) else (largest, *pieces)
+        if not chosen:
+            return
+        # Without the last piece, and from there on only with shorter ones.
+        at = chosen.pop()
+        unused[lengths[at]] += 1
+        left += lengths[at]
+        at += 1
+
+
+def dominated(pieces: list, unused: list, left: int) -> bool:
+    """Whether an unused piece fits into the space ``left``, or does once it replaces pieces.
+
+    It may replace a shorter piece, or several that are together no longer than
+    itself: those fit wherever it would have gone, so nothing is lost by the change.
+    """
+    if not unused:
+        return False
+    if min(unused) <= left:
+        return True
+    # Bit n of each number stands for length n.
+    single = several = 0
+    for piece in pieces:
+        several |= (several | single) << piece
+        single |= 1 << piece
+    spare = sum(1 << x for x in unused)
+    return any((several << more | (single << more if more else 0)) & spare for more in range(left + 1))
+
+
 def best_fit(counts: np.ndarray, capacity: int) -> list:
     """[(filling, times)] by completing the largest piece with the longest that still fit."""
     counts, plan = counts.copy(), []
@@ -101,37 +151,63 @@ def best_fit(counts: np.ndarray, capacity: int) -> list:
 def bin_completion(counts: np.ndarray, capacity: int, nodes: int = 20_000) -> list:
     """[(filling, times)] holding every counted piece in as few sequences as the search finds.
 
-    ``counts[l]`` is the number of pieces of length ``l``, 0 < l <= capacity.
+    ``counts[l]`` is the number of pieces of length ``l``, 0 < l <= capacity. Only
+    ``nodes``, the steps of each sweep, can end the search before the fewest
+    sequences are found.
     """
-    total = int((counts * np.arange(len(counts))).sum())
-    fewest = -(-total // capacity)
+    fewest = -(-int((counts * np.arange(len(counts))).sum()) // capacity)
     plan = best_fit(counts, capacity)
-    used = sum(times for _, times in plan)
-    # Depth first; a state is (pieces left, waste so far, linked list of applied fillings).
-    stack = [(counts, 0, None, None)]
-    while stack and nodes and used > fewest:
+    for choices in (_closest_choices, _all_choices):
+        if sum(times for _, times in plan) > fewest:
+            plan = _sweep(counts, capacity, plan, fewest, choices, nodes)
+    return plan
+
+
+def _most_times(left: np.ndarray, filling: tuple) -> int:
+    return min(int(left[x]) // filling.count(x) for x in set(filling))
+
+
+def _closest_choices(left: np.ndarray, capacity: int, largest: int):
+    for filling in closest_fillings(left, capacity, largest):
+        yield filling, _most_times(left, filling)
+
+
+def _all_choices(left: np.ndarray, capacity: int, largest: int):
+    """Each undominated filling, as often as the counts allow, half as often, and so on down to once."""
+    for filling in fillings(left, capacity, largest):
+        times = _most_times(left, filling) if filling else 1
+        while times:
+            yield filling, times
+            times = times // 2 if filling else 0
+
+
+def _sweep(counts: np.ndarray, capacity: int, plan: list, fewest: int, choices, nodes: int) -> list:
+    """The best plan that a depth-first search over ``choices`` finds, or ``plan`` where none is better."""
+    total, used = int((counts * np.arange(len(counts))).sum()), sum(times for _, times in plan)
+    # A level is (pieces left, waste so far, what may be done next); ``done`` holds the step into each level.
+    levels, done = [(counts, 0, choices(counts, capacity, int(np.flatnonzero(counts)[-1])))], []
+    while levels and nodes and used > fewest:
         nodes -= 1
-        left, waste, done, step = stack.pop()
-        if step is not None:
-            need = np.bincount(step, minlength=len(left))
-            lengths = np.flatnonzero(need)
-            times = int((left[lengths] // need[lengths]).min())
-            waste += times * (capacity - sum(step))
-            done = ((step, times), done)
-            left = left - need * times
+        left, waste, following = levels[-1]
+        filling, times = next(following, (None, 0))
+        if not times:
+            levels.pop()
+            done = done[:len(levels) - 1] if levels else []
+            continue
+        if filling is None:
+            continue
+        waste += times * (capacity - sum(filling))
         # Waste bound: another solution is better only with fewer sequences in all.
         if total + waste > (used - 1) * capacity:
             continue
+        left = left - np.bincount(filling, minlength=len(left)) * times
         rest = np.flatnonzero(left)
-        if not len(rest):
-            plan, used = [], 0
-            while done:
-                plan.append(done[0])
-                used += done[0][1]
-                done = done[1]
-            continue
-        for filling in reversed(fillings(left, capacity, int(rest[-1]))):
-            stack.append((left, waste, done, filling))
+        if len(rest):
+            done.append((filling, times))
+            levels.append((left, waste, choices(left, capacity, int(rest[-1]))))
+        else:
+            plan = [*done, (filling, times)]
+            used = sum(times for _, times in plan)
     return plan
 
 

@@ -212,6 +212,33 @@ def test_bin_completion_beats_best_fit_where_best_fit_wastes_room():
         assert sum(times for _, times in plan) == best
 
 
+def test_bin_completion_mixes_fillings_around_equal_largest_pieces():
+    sizes = [7] * 2 + [6] * 3 + [5] * 4 + [4] * 4
+    plan = packing.bin_completion(np.bincount(sizes, minlength=18), 17)
+    assert sorted(x for filling, times in plan for _ in range(times) for x in filling) == sorted(sizes)
+    assert sum(times for _, times in plan) == 4
+
+
+def test_every_undominated_filling_is_listed_once():
+    for seed in range(30):
+        chance = random.Random(seed)
+        sizes = [chance.randrange(1, 12) for _ in range(9)]
+        largest = max(sizes)
+        found = [f for f in packing.fillings(np.bincount(sizes, minlength=21), 20, largest) if f]
+        rest = sorted(sizes)[:-1]
+        every = {tuple(sorted((rest[i] for i in range(8) if mask >> i & 1), reverse=True)) for mask in range(256)}
+        fitting = [f for f in every if sum(f) <= 20 - largest]
+
+        def covers(better, worse):
+            """Whether the pieces of ``worse`` can be dealt onto those of ``better`` without overfilling one."""
+            def deal(i, rooms):
+                return i == len(worse) or any(room >= worse[i] and deal(i + 1, rooms[:j] + (room - worse[i],) + rooms[j + 1:])
+                                              for j, room in enumerate(rooms))
+            return deal(0, better)
+        assert len(found) == len(set(found))
+        assert {f[1:] for f in found} == {f for f in fitting if not any(f != g and covers(g, f) for g in fitting)}
+
+
 def fewest_by_hand(sizes, capacity):
     best = len(sizes)
 
