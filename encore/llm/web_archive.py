@@ -30,6 +30,8 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes of neighbouring records fetched by one read, unless a single record is larger.
 BLOCK_BYTES = 4 << 20
+#: Bytes of records that one task reads, about.
+TASK_BYTES = 32 << 20
 
 
 def open_store(uri: str) -> tuple:
@@ -158,7 +160,7 @@ def read_directory(file) -> dict:
     return members
 
 
-def record_blocks(file) -> list:
+def record_blocks(file, block_bytes: int = BLOCK_BYTES) -> list:
     """(start, lengths) of runs of neighbouring records, from the package's directory and index."""
     members = read_directory(file)
     archive, index = members[ARCHIVE], members[INDEX]
@@ -169,7 +171,7 @@ def record_blocks(file) -> list:
     for line in file.read(index.size).decode().splitlines():
         place = json.loads(line[line.index("{"):])
         start = archive.start + place["offset"]
-        if not blocks or blocks[-1][0] + sum(blocks[-1][1]) != start or sum(blocks[-1][1]) >= BLOCK_BYTES:
+        if not blocks or blocks[-1][0] + sum(blocks[-1][1]) != start or sum(blocks[-1][1]) >= block_bytes:
             blocks.append((start, []))
         blocks[-1][1].append(place["length"])
     return blocks
@@ -194,11 +196,13 @@ RECORD = ("page_id long, url string, record_type string, refers_to long, payload
           "payload_digest string, payload binary")
 
 
-def read_archives(archives: DataFrame, archive_column: str = "archive") -> DataFrame:
+def read_archives(archives: DataFrame, archive_column: str = "archive", block_bytes: int = BLOCK_BYTES,
+                  task_bytes: int = TASK_BYTES) -> DataFrame:
     """One row per record of the packages that a column of URIs names.
 
-    One task finds a package's records, and blocks of them are then read by any
-    task, so a large package is read in parallel. A revisit has no payload of its
+    One task finds a package's records, and blocks of them are then dealt over as
+    many tasks as their bytes call for, so a large package is read in parallel. The
+    blocks are found when this function is called. A revisit has no payload of its
     own; its size and digest are those of the page it refers to. Response payloads
     are checked against their digests. NULL URIs and empty inputs give no rows.
     """
@@ -207,7 +211,7 @@ def read_archives(archives: DataFrame, archive_column: str = "archive") -> DataF
             for uri in batch["archive"]:
                 store, path = open_store(uri)
                 with store.open_input_file(path) as file:
-                    found = record_blocks(file)
+                    found = record_blocks(file, block_bytes)
                 yield pd.DataFrame({"archive": uri, "start": [s for s, _ in found], "lengths": [n for _, n in found]})
 
     def read(batches):
@@ -224,5 +228,7 @@ def read_archives(archives: DataFrame, archive_column: str = "archive") -> DataF
                 yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     uris = archives.select(F.col(archive_column).alias("archive")).dropna()
-    blocks = uris.mapInPandas(locate, "archive string, start long, lengths array<long>")
-    return blocks.repartition("archive", "start").mapInPandas(read, RECORD)
+    blocks = cut_lineage(uris.mapInPandas(locate, "archive string, start long, lengths array<long>"))
+    held = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    # With a number given, adaptive execution doesn't merge these few small rows into one task.
+    return blocks.repartition(-(-held // task_bytes) or 1).mapInPandas(read, RECORD)

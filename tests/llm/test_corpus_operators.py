@@ -202,6 +202,15 @@ def test_archives_give_back_every_page(spark, scratch):
     assert web_archive.read_archives(web_archive.write_archives(table.limit(0), f"file:{scratch}/none")).count() == 0
 
 
+def test_tasks_reading_archives_follow_their_bytes(spark, scratch):
+    chance = random.Random(2)
+    pages = spark.createDataFrame([(i, "u", prose(chance, 20)) for i in range(200)], "page_id long, url string, html string")
+    packages = web_archive.write_archives(pages.coalesce(1), f"file:{scratch}/packages")
+    found = web_archive.read_archives(packages, block_bytes=2_000, task_bytes=20_000)
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 and len(per_task) >= 5 and max(per_task) <= 60
+
+
 def test_directory_reader_handles_zip64_and_comments():
     data = io.BytesIO()
     with zipfile.ZipFile(data, "w", zipfile.ZIP_STORED) as package:
