@@ -3,8 +3,13 @@
 Toxic documents go, then documents that fail the quality rules (the others lose
 their failed lines), then repeated passages, then all but one of each group of
 similar documents. The last stage packs what is left into training sequences.
+
+Every stage limits the session's Arrow batches to ``BATCH_ROWS`` rows, since executor
+and Python worker each hold a whole batch of texts. A lower limit is left as it is.
 """
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,19 @@ from encore.llm.packing import pack, tokenize
 from encore.llm.quality import clean_documents
 from encore.llm.toxicity import score, train
 
+BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _in_small_batches(stage):
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        # Zero and negative values stand for no limit.
+        if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+            spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+        return stage(spark, docs, sf_dir)
+    return limited
+
 
 def _with_length(docs: DataFrame) -> DataFrame:
     """``n_chars``, where the table has it, follows the changed text."""
@@ -26,6 +44,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", length)
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score as toxic go; the model learns from the ``labels`` table."""
     model = train(docs, read_table(spark, sf_dir, "labels").where(~held_out("doc_id")))
@@ -33,11 +52,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score(docs, model, score_column=mark).where(F.col(mark) < TOXIC_FROM).drop(mark)
 
 
+@_in_small_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Failed lines go, and documents that fail the base rules or lose too much text."""
     return _with_length(clean_documents(docs))
 
 
+@_in_small_batches
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages stay at their first place; a document that consisted of repeats alone goes."""
     removed = free_name(docs.columns, "removed_words")
@@ -45,6 +66,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _with_length(left.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop(removed))
 
 
+@_in_small_batches
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group stays, the one with the smallest id; documents without an id stay."""
     groups = similar_groups(docs, Similarity(width=5, percent=80))
@@ -52,6 +74,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.join(sent_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     pieces = tokenize(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
