@@ -5,7 +5,8 @@ comparing all texts, so each window is filed under a key that its words alone de
 the smallest hash among its short word groups. Neighbouring windows mostly share it,
 and together they form a passage of at most twice a window.
 
-1. Keys are counted over all documents. A window whose key occurs once is unique.
+1. Keys are counted over all documents. A window whose key occurs once is unique, unless
+   its passage repeats itself ("la la la"), which counts as two passages.
 2. Passages with repeated keys are cut out, equal ones are counted once per task, and
    shards of them, chosen by key, each get a compressed FM-index.
 3. Every passage runs through its shard's index by backward search. Where the match
@@ -71,10 +72,10 @@ def find_passages(hashes: np.ndarray, edges: np.ndarray, window: int, spread: np
     keys = sliding_min(hash_windows(hashes, group), window - group + 1)
     place = np.arange(count)
     inside = place + window <= np.repeat(edges[1:], np.diff(edges))[:count]
-    if len(spread):
-        alone = np.flatnonzero(np.isin(keys, spread))
-        keys[alone] = hash_ranges(hashes, alone, alone + window)
+    alone = np.flatnonzero(np.isin(keys, spread)) if len(spread) else np.empty(0, dtype=np.int64)
+    keys[alone] = hash_ranges(hashes, alone, alone + window)
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | ~inside[:-1]])
+    new[alone] = True
     first = np.maximum.accumulate(np.where(new, place, 0))
     new |= (place - first) % window == 0
     starts = np.flatnonzero(new & inside)
@@ -82,6 +83,20 @@ def find_passages(hashes: np.ndarray, edges: np.ndarray, window: int, spread: np
     return starts, breaks[np.searchsorted(breaks, starts, side="right")] + window - 1, keys[starts]
 
 
+def repeat_themselves(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
+    """Whether each passage holds one of its windows twice, as texts do that say a few words over and over."""
+    out = np.zeros(len(starts), dtype=bool)
+    if len(starts):
+        place = np.arange(len(hashes) - window + 1)
+        content = hash_ranges(hashes, place, place + window)
+        # Equal windows of a passage are neighbours in this order: what lies between them is in the passage too.
+        order = np.argsort(content, kind="stable")
+        same = np.flatnonzero(content[order[1:]] == content[order[:-1]])
+        passage = np.searchsorted(starts, order[same], side="right") - 1
+        out[passage[(passage >= 0) & (order[same + 1] + window <= ends[passage])]] = True
+    return out
+
+
 def search(passages: list, copies: np.ndarray, window: int) -> tuple:
     """(passage, start, end) of word ranges made of windows that occur at least twice in ``passages``.
 
@@ -126,7 +141,7 @@ def search(passages: list, copies: np.ndarray, window: int) -> tuple:
 
 
 def _documents(batches, window: int, spread: np.ndarray):
-    """For each slice of texts: its words, passages, and where each document's words begin."""
+    """For each slice of texts: its words and their hashes, passages, and where each document's words begin."""
     for batch in batches:
         done = 0
         for texts in text_slices(batch["text"], SLICE):
@@ -137,19 +152,24 @@ def _documents(batches, window: int, spread: np.ndarray):
             flat = [word for own in words for word in own]
             hashes = hash_each(flat)
             starts, ends, found = find_passages(hashes, edges, window, spread)
-            yield flat, edges, keys, starts, ends, found, hash_ranges(hashes, starts, ends)
+            yield flat, hashes, edges, keys, starts, ends, found, hash_ranges(hashes, starts, ends)
 
 
 def _counted(texts: DataFrame, window: int, spread: np.ndarray) -> DataFrame:
     """(key, n, kinds): how many passages each key has, and how many different ones.
 
+    A passage that repeats itself counts twice in ``n``.
+
     Where there are ``spread`` keys, only the windows filed one by one in their place are counted.
     """
     def count(batches):
-        for *_, keys, content in _documents(batches, window, spread):
+        for _, hashes, _, _, starts, ends, keys, content in _documents(batches, window, spread):
+            times = 1 + repeat_themselves(hashes, starts, ends, window)
             if len(spread):
+                times = times[keys == content]
                 keys = content = content[keys == content]
-            _, first, counts = np.unique(content, return_index=True, return_counts=True)
+            _, first, same = np.unique(content, return_index=True, return_inverse=True)
+            counts = np.bincount(same, weights=times, minlength=len(first)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[first].view(np.int64)), pa.array(content[first].view(np.int64)), pa.array(counts)],
                 ["key", "content", "n"])
@@ -161,7 +181,7 @@ def _counted(texts: DataFrame, window: int, spread: np.ndarray) -> DataFrame:
 def _cut_out(texts: DataFrame, window: int, spread: np.ndarray, repeated: KeyFilter) -> DataFrame:
     """(key, words, texts, starts) of the passages whose key is repeated, equal ones of a slice once with all places."""
     def cut(batches):
-        for words, edges, text_keys, starts, ends, keys, content in _documents(batches, window, spread):
+        for words, _, edges, text_keys, starts, ends, keys, content in _documents(batches, window, spread):
             some = repeated.may_hold(keys)
             starts, ends, keys, content = starts[some], ends[some], keys[some], content[some]
             _, first, same = np.unique(content, return_index=True, return_inverse=True)

@@ -83,6 +83,14 @@ def test_repeats_go_as_in_a_brute_force_search(spark, limits):
     assert sum(r.size for r in left) > 1_000
 
 
+@pytest.mark.parametrize("many_passages", [20_000, 0])
+def test_a_text_that_repeats_itself_loses_the_repeats(spark, many_passages):
+    # Made-up texts: each says a few words over and over, which no other text has.
+    texts = [f"begin{p} " + " ".join(f"w{p}_{i % p}" for i in range(12 + p + p % 3)) for p in range(1, 16)]
+    left = remove_repeats(documents(spark, [(p, t, p, None) for p, t in enumerate(texts)]), window=12, many_passages=many_passages)
+    assert [r.text for r in left.orderBy("doc_id").collect()] == expected(texts, 12)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
