@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.names import free_name
+from encore.sinks.small_folders import can_write, write_small_folders
 from encore.sources.tables import read_parquet
 
 
@@ -78,7 +79,9 @@ def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overw
                       id_start: int = 0) -> None:
     """Writes ``df`` into one folder per value of ``partition_by``.
 
-    ``spread`` chooses how rows reach writing tasks (see :func:`_by_folder`).
+    ``spread`` chooses how rows reach writing tasks (see :func:`_by_folder`); with
+    ``range``, which is for very many small folders, the tasks write the files by
+    :func:`encore.sinks.small_folders.write_small_folders` where they can.
     ``max_records_per_file`` caps file size for very large folders. ``id_col``
     fills a unique row id (from ``id_start`` up, with gaps) as the first
     column, assigned in the writing tasks after the last shuffle: a task that
@@ -86,6 +89,9 @@ def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overw
     """
     cols = _cols(partition_by)
     arranged = _with_ids(_by_folder(df, cols, spread, tasks), df.columns, id_col, id_start)
+    if spread == "range" and mode in ("overwrite", "append") and can_write(path):
+        write_small_folders(arranged, path, cols, mode, max_records_per_file)
+        return
     writer = arranged.write.mode(mode).partitionBy(*cols)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import re
+import time
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from encore.jobs.common import table
 from encore.operators.facts import dense_ids
 from encore.plans import star
 from encore.schemas import USERS
-from encore.sinks.parquet import write_interleaved
+from encore.sinks.parquet import write_interleaved, write_partitioned
 from encore.sources.tables import read_parquet
 from encore.streaming.loads import merge_latest_users
 
@@ -74,3 +75,29 @@ def test_dense_ids_leave_columns_with_helper_names_alone(spark):
     rows = [tuple(i * k for k in range(1, 8)) for i in range(20)]
     numbered = dense_ids(spark.createDataFrame(rows, names), ["a"], "id")
     assert sorted(map(tuple, numbered.collect())) == [(i, *row) for i, row in enumerate(rows)]
+
+
+def test_small_folders_hold_what_spark_would_write(spark, scratch):
+    # Made-up names with characters that folder names escape.
+    names = ["plain", "Zoë 日本", "a=b/c", "50%", "?*'\"[x]", " space ", "", None, "x\ny", "p+q&r", "{a}^#:\\"]
+    rows = spark.createDataFrame([(i, name, 2000 + i % 2 if i % 3 else None, dt.datetime(2024, 1, 1, i % 24), i / 7)
+                                  for i, name in enumerate(names * 30)],
+                                 "id long, name string, year int, at timestamp_ntz, size double")
+    rows.write.partitionBy("year", "name").parquet(f"{scratch}/spark")
+    for _ in range(2):
+        write_partitioned(rows, f"{scratch}/own", ["year", "name"], spread="range", tasks=5)
+    def folders(table):
+        return {os.path.relpath(os.path.dirname(file), f"{scratch}/{table}") for file in files(f"{scratch}/{table}")}
+    assert folders("own") == folders("spark") and os.path.exists(f"{scratch}/own/_SUCCESS")
+    own, spark_own = (read_parquet(spark, f"{scratch}/{table}", rows.schema) for table in ("own", "spark"))
+    assert own.count() == rows.count() and own.exceptAll(spark_own).isEmpty()
+    write_partitioned(rows, f"{scratch}/own", ["year", "name"], mode="append", spread="range", max_records_per_file=2)
+    assert read_parquet(spark, f"{scratch}/own", rows.schema).count() == 2 * rows.count()
+
+
+def test_small_folders_take_little_time_each(spark, scratch):
+    rows = spark.range(6_000).selectExpr("id", "id % 3000 AS folder")
+    write_partitioned(rows.limit(10), f"{scratch}/first", "folder", spread="range")
+    start = time.monotonic()
+    write_partitioned(rows, f"{scratch}/all", "folder", spread="range")
+    assert time.monotonic() - start < 10 and len(files(f"{scratch}/all")) >= 3_000
