@@ -84,4 +84,5 @@ def write_small_folders(arranged: DataFrame, path: str, cols, mode: str = "overw
 
     texts = F.array(*[F.col(c).cast("string") for c in cols]).alias(values)
     arranged.select(*data, texts).mapInArrow(write, "done int").count()
-    arranged.limit(0).write.partitionBy(*cols).mode("append").parquet(path)
+    files, top = FileSystem.from_uri(path)
+    files.open_output_stream(f"{top}/_SUCCESS").close()
