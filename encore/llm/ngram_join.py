@@ -2,9 +2,12 @@
 
 1. Every document becomes a set of hashed shingles. The set is cut into a few
    more parts than two similar sets can differ in, so similar documents share at
-   least one whole part; the hashes of the parts are its signatures. Documents
-   that share a signature, directly or through others, form a block. No pair of
-   similar documents lies in two blocks.
+   least one whole part; the hashes of the parts are its signatures. Where they
+   must share more, each set leaves out as many of its most frequent signatures
+   as can't matter: the rarest shared one always stays, and common phrases no
+   longer connect documents. Documents that share a signature that is left,
+   directly or through others, form a block. No pair of similar documents lies
+   in two blocks.
 2. Within a block a T-occurrence search finds the documents that share the
    required number of shingles with a query: the short inverted lists are merged
    with a heap, the long ones are only probed for the candidates (DivideSkip).
@@ -27,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.common import (LOWER_ASCII, connected_components, hash_windows, hash_words, scramble,
@@ -72,8 +75,11 @@ class Similarity:
         """Least intersection of two linked sets of these sizes."""
         return -(-self.percent * (a + b) // (100 + self.percent))
 
-    def signatures(self, hashes: np.ndarray) -> np.ndarray:
-        """Values of which two linked, unequal sets share at least one.
+    def signatures(self, hashes: np.ndarray) -> list:
+        """Series of values, each with a number of them to spare: (values, spare).
+
+        Two linked, unequal sets have a series in common in which they share more
+        values than either has to spare.
 
         Sets are compared within size classes; a set also belongs to a lower class
         that holds sets it can link to. In a class, linked sets differ in at most
@@ -81,25 +87,25 @@ class Similarity:
         both is filled; if either set has fewer, both may, and both then use the
         next partition as well.
         """
-        size, out = len(hashes), []
+        size, series = len(hashes), []
         own = bisect_right(SIZE_BOUNDS, size) - 1
         while size and own >= 0 and 100 * (SIZE_BOUNDS[own + 1] - 1) >= self.percent * size:
-            differ = (SIZE_BOUNDS[own + 1] - 1) * (100 - self.percent) // self.percent
-            parts = differ + 2 + differ // 10
+            differ = 2 * (SIZE_BOUNDS[own + 1] - 1) * (100 - self.percent) // (100 + self.percent)
+            parts = differ + 2 + differ // 4
             for seed in range(SEEDS if differ else 0):
                 mixed = scramble(hashes + np.uint64(1_000_003 * own + seed))
                 part = ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
                 sums = np.zeros(parts, dtype=np.uint64)
                 np.add.at(sums, part, mixed)
                 filled = np.flatnonzero(np.bincount(part, minlength=parts))
-                out.append(scramble(sums[filled] + filled.astype(np.uint64)))
+                series.append((scramble(sums[filled] + filled.astype(np.uint64)), max(len(filled) - differ - 1, 0)))
                 if len(filled) > differ:
                     break
             else:
                 if differ:
-                    out.append(np.array([own], dtype=np.uint64))
+                    series.append((np.array([own], dtype=np.uint64), 0))
             own -= 1
-        return np.concatenate(out) if out else np.empty(0, dtype=np.uint64)
+        return series
 
 
 class InvertedIndex:
@@ -178,19 +184,22 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    @F.arrow_udf("struct<n long, set_key string, signatures array<long>>")
+    @F.arrow_udf("struct<n long, set_key string, signatures array<long>, lengths array<int>, spare array<int>>")
     def profile(text: pa.Array) -> pa.Array:
-        sizes, keys, signatures = [], [], []
+        sizes, keys, series = [], [], []
         for texts in text_slices(text):
             for hashes in shingle_sets(texts, similarity.width):
                 sizes.append(len(hashes))
                 keys.append(f"{int(hashes.sum()):016x}{int(scramble(hashes).sum()):016x}" if len(hashes) else None)
-                signatures.append(similarity.signatures(hashes).view(np.int64))
-        ends = np.cumsum([0] + [len(s) for s in signatures]).astype(np.int32)
-        flat = np.concatenate(signatures) if signatures else np.empty(0, dtype=np.int64)
+                series.append(similarity.signatures(hashes))
+        flat = [values.view(np.int64) for own in series for values, _ in own]
+        ends = np.cumsum([0] + [sum(len(values) for values, _ in own) for own in series]).astype(np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(keys, pa.string()), pa.ListArray.from_arrays(ends, pa.array(flat))],
-            ["n", "set_key", "signatures"])
+            [pa.array(sizes, pa.int64()), pa.array(keys, pa.string()),
+             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(flat) if flat else np.empty(0, dtype=np.int64))),
+             pa.array([[len(values) for values, _ in own] for own in series], pa.list_(pa.int32())),
+             pa.array([[spare for _, spare in own] for own in series], pa.list_(pa.int32()))],
+            ["n", "set_key", "signatures", "lengths", "spare"])
 
     profiles = stored(texts.select("id", profile("text").alias("p")).select("id", "p.*"), "shingles")
     known = profiles.where("id is not null and n > 0")
@@ -199,21 +208,27 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
     copies = known.join(equal, ["set_key", "n"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
     rows = known.select("id", F.explode("signatures").alias("signature"))
-    shared = stored(rows.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                    .where("first != last").select("signature", "first"), "shared")
+    shared = stored(rows.groupBy("signature").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1"), "shared")
     # Most signatures are not shared; a filter of fixed size drops them before they are moved again.
     repeated = KeyFilter.of(shared, "signature")
 
-    @F.arrow_udf("array<long>")
-    def in_filter(signatures: pa.Array) -> pa.Array:
-        values = signatures.flatten()
+    @F.arrow_udf("array<struct<signature long, series int, spare int>>")
+    def in_filter(signatures: pa.Array, lengths: pa.Array, spare: pa.Array) -> pa.Array:
+        values, lengths = signatures.flatten(), lengths.flatten().to_numpy(zero_copy_only=False)
         held = repeated.may_hold(values.to_numpy(zero_copy_only=False))
         before = np.concatenate([[0], np.cumsum(held)]).astype(np.int32)
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(signatures).to_numpy(zero_copy_only=False))]).astype(np.int64)
-        return pa.ListArray.from_arrays(pa.array(before[ends]), values.filter(pa.array(held)))
-
-    near = (known.select("id", F.explode(in_filter("signatures")).alias("signature")).join(shared, "signature")
-            .select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+        series = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[held]
+        spare = np.repeat(spare.flatten().to_numpy(zero_copy_only=False), lengths)[held]
+        return pa.ListArray.from_arrays(pa.array(before[ends]), pa.StructArray.from_arrays(
+            [values.filter(pa.array(held)), pa.array(series, pa.int32()), pa.array(spare, pa.int32())], ["signature", "series", "spare"]))
+
+    # The most frequent signatures of each series go, as many as it has to spare.
+    place = F.row_number().over(Window.partitionBy("id", "series").orderBy(F.desc("documents"), "signature"))
+    rare = stored(known.select("id", F.explode(in_filter("signatures", "lengths", "spare")).alias("s")).select("id", "s.*")
+                  .join(shared, "signature").withColumn("place", place).where("place > spare").select("id", "signature"), "rare")
+    first = rare.groupBy("signature").agg(F.min("id").alias("first"))
+    near = rare.join(first, "signature").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     blocks = connected_components(near)
 
     # One document stands for all with the same set.
@@ -230,7 +245,7 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity(),
     links = stored(_search(texts, stored(searched, "searched"), similarity), "links")
     loose = links.where("b is null").select(F.col("a").alias("id"))
     if not loose.isEmpty():
-        again = _asking_batches(members.where("pieces > 1"), loose, rows)
+        again = _asking_batches(members.where("pieces > 1"), loose, rare)
         links = links.unionByName(_search(texts, stored(again, "asking"), similarity))
     groups = connected_components(links.where("b is not null").select("a", "b").unionByName(copies))
     return (profiles.select("id", "n").join(groups, F.col("id") == F.col("node"), "left")

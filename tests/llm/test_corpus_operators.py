@@ -181,6 +181,20 @@ def test_no_task_gets_more_texts_when_a_block_hardly_links(spark, monkeypatch):
     assert len(most) == 2 and max(most) <= 50
 
 
+def test_a_common_phrase_alone_brings_no_documents_together(spark, monkeypatch):
+    search, searched = ngram_join._search, []
+
+    def counted(texts, members, similarity):
+        searched.append(members.count())
+        return search(texts, members, similarity)
+    monkeypatch.setattr(ngram_join, "_search", counted)
+    phrase = " ".join(f"common{i}" for i in range(12))
+    rows = [(i, " ".join(f"own{i}x{j}" for j in range(120)) + " " + phrase, i, None) for i in range(80)]
+    found = similar_groups(documents(spark, rows), Similarity(3, 80)).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert searched == [0]
+
+
 def test_archives_give_back_every_page(spark, scratch):
     pages = [(1, "http://a.example/", "<p>same</p>"), (2, "http://b.example/\r\nX: 1", "<p>same</p>"), (3, None, None),
              (4, "http://d.example/ü", ""), (5, "u", "<p>größer \U0001f600</p>\r\n\r\nrest"), (None, "u", "<p>same</p>"),
