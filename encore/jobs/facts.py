@@ -13,7 +13,10 @@ from encore.operators.events import filter_plays as keep_plays, with_play_column
 from encore.operators.facts import (DENSE_ORDER, dense_ids, fact_values, hourly_fact_values,
                                     with_open_ids, with_year_month)
 from encore.operators.matching import match_by_name, match_exact, match_nearest, match_rounded
+from encore.sinks.scratch import cut_lineage
 
+#: Users (id and gender) that are sent to every executor instead of moving the plays.
+SENT_USERS = 2_000_000
 MATCH_COLUMNS = ["sessionId", "itemInSession", "ts", "song", "artist", "length", "song_id",
                  "artist_id"]
 
@@ -195,9 +198,10 @@ def flat_plays_table(spark: SparkSession, data_dir: str) -> DataFrame:
     songs, artists, lookup = catalog_dims(spark, data_dir)
     named = songs.join(artists.select("artist_id", "name", F.col("location").alias("artist_location")), "artist_id")
     plays = with_play_columns(keep_plays(table(spark, data_dir, "play_log")))
-    matched = match_exact(plays, named, carry=["title", "year", "duration", "name", "artist_location"])
-    users = users_dim(plays).select("user_id", F.col("gender").alias("user_gender"))
-    return matched.join(users, "user_id", "left").select(
+    # Users come first, while plays don't carry the catalog's texts yet; up to SENT_USERS of them, no play moves for it.
+    users = cut_lineage(users_dim(plays).select("user_id", F.col("gender").alias("user_gender")))
+    known = plays.join(F.broadcast(users) if users.count() <= SENT_USERS else users, "user_id", "left")
+    return match_exact(known, named, carry=["title", "year", "duration", "name", "artist_location"]).select(
         "start_time", F.hour("start_time").alias("hour"), weekday_number("start_time").alias("weekday"), "user_id",
         F.col("user_gender").alias("gender"), "level", F.col("sessionId").alias("session_id"), "location", "song_id", "title",
         F.col("year").alias("song_year"), "duration", "artist_id", F.col("name").alias("artist_name"), "artist_location")
