@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.names import free_name
 from encore.functions.ordering import first_by
 
 
@@ -29,8 +30,13 @@ def any_per_key(df: DataFrame, keys) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (NULL equal to NULL) kept once."""
-    return df.distinct()
+    """Rows equal in every column (NULL equal to NULL) kept once.
+
+    Few rows repeat, so they are moved by a hash of their content before any are compared:
+    a task then holds one shuffle partition, not all rows of a large file split.
+    """
+    content = free_name(df.columns, "_content")
+    return df.withColumn(content, F.xxhash64(*df.columns)).repartition(content).distinct().drop(content)
 
 
 def repeated_values(df: DataFrame, column: str, count_name: str = "n") -> DataFrame:

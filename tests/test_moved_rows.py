@@ -1,6 +1,7 @@
 """What the play jobs move between tasks, and what a task holds."""
 
 from encore.jobs import facts
+from encore.operators.dedup import distinct_rows
 from encore.schemas import INPUT_TABLES
 
 
@@ -19,3 +20,12 @@ def test_plays_are_not_moved_to_find_their_users(spark, scratch, capsys):
         assert {(r.user_id, r.gender) for r in found.collect()} == {(7, "F"), (8, None), (None, None)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_distinct_rows_are_moved_before_they_are_compared(spark, capsys):
+    rows = [(1, 0.0), (1, -0.0), (1, float("nan")), (1, float("nan")), (None, None), (None, None), (2, 0.0)]
+    found = distinct_rows(spark.createDataFrame(rows, "a int, b double"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert found.count() == 4 and found.columns == ["a", "b"]
