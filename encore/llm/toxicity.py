@@ -82,7 +82,7 @@ def find_patterns(labelled: DataFrame, most: int, least_texts: int = 5, purity:
     return [(r.pattern[1:], int(r.pattern[0])) for r in best.select("pattern").collect()]
 
 
-def label_model(votes: np.ndarray, prior: float, steps: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, prior: float, steps: int = 50, counts: np.ndarray = None) -> np.ndarray:
     """Posterior probability that each row is positive, from the 0/1 vote matrix alone.
 
     A silent voter abstains (insults of one language say nothing about texts in
@@ -90,21 +90,27 @@ def label_model(votes: np.ndarray, prior: float, steps: int = 50) -> np.ndarray:
     Voters are independent given the class except where they correlate: the
     agreement left after the class is accounted for divides a voter's weight
     among those it goes along with. ``prior`` starts the share of positive rows.
+    ``counts`` tells how many rows each one stands for, where equal rows are given once.
     """
     quiet = votes.sum(axis=1) == 0
     votes = np.hstack([votes, quiet[:, None]])
+    counts = np.ones(len(votes)) if counts is None else counts
+    together = (votes.T * counts) @ votes
     posterior = np.where(quiet, prior / 10, 0.9)
     for _ in range(steps):
-        mass = np.array([posterior.sum(), (1 - posterior).sum()])
+        classes = np.stack([posterior, 1 - posterior])
+        held = classes * counts
+        mass = held.sum(axis=1)
         # Smoothed with one pseudo-row; a voter is never taken to speak against its own side.
-        rates = np.stack([posterior @ votes + 0.05, (1 - posterior) @ votes + 0.01]) / (mass[:, None] + 1)
+        rates = (held @ votes + np.array([[0.05], [0.01]])) / (mass[:, None] + 1)
         rates[1, :-1] = np.minimum(rates[1, :-1], rates[0, :-1])
-        expected = posterior[:, None] * rates[0] + (1 - posterior)[:, None] * rates[1]
-        left = votes - expected
-        spread = np.sqrt((left ** 2).sum(axis=0)) + 1e-9
-        correlation = np.clip((left.T @ left) / np.outer(spread, spread), 0, 1)
+        # Products of what is left of the votes without their expected values, which are classes.T @ rates.
+        explained = (held @ votes).T @ rates
+        left = together - explained - explained.T + rates.T @ (held @ classes.T) @ rates
+        spread = np.sqrt(np.maximum(np.diag(left), 0)) + 1e-9
+        correlation = np.clip(left / np.outer(spread, spread), 0, 1)
         weight = 1 / np.maximum(1, (correlation ** 2).sum(axis=0))
-        share = np.clip(mass[0] / len(votes), 1e-3, 0.5)
+        share = np.clip(mass[0] / counts.sum(), 1e-3, 0.5)
         odds = np.log(share / (1 - share)) + votes @ (weight * np.log(rates[0] / rates[1]))
         updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(updated - posterior).max() < 1e-6:
@@ -113,10 +119,13 @@ def label_model(votes: np.ndarray, prior: float, steps: int = 50) -> np.ndarray:
     return posterior
 
 
-def linear_classifier(features: np.ndarray, labels: np.ndarray, steps: int = 300, penalty: float = 1e-3) -> tuple:
-    """(weights, bias) of a logistic regression on soft labels, both classes weighing the same."""
-    positive = max(labels.sum(), 1e-9)
-    sizes = np.where(labels > 0.5, 0.5 / positive, 0.5 / max(len(labels) - positive, 1e-9))
+def linear_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 300, penalty: float = 1e-3) -> tuple:
+    """(weights, bias) of a logistic regression on soft labels, both classes weighing the same.
+
+    ``counts`` tells how many rows each one stands for.
+    """
+    positive = max((counts * labels).sum(), 1e-9)
+    sizes = counts * np.where(labels > 0.5, 0.5 / positive, 0.5 / max(counts.sum() - positive, 1e-9))
     inputs = np.hstack([features, np.ones((len(features), 1))])
     weights = np.zeros(inputs.shape[1])
     for _ in range(steps):
@@ -156,16 +165,19 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     def votes(text: pd.Series) -> pd.Series:
         return text.map(blank.votes)
 
-    fired = sample.select("toxic", votes("text").alias("votes")).collect()
-    matrix = np.zeros((len(fired) + voters + 1, voters))
+    # Most texts fire few voters or none, so the driver gets each set of voters once.
+    fired = (sample.select("toxic", F.array_sort(votes("text")).alias("votes")).groupBy("votes")
+             .agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic")).orderBy("votes").collect())
+    counts = np.array([row.texts for row in fired] + [1] * (voters + 1), dtype=float)
+    matrix = np.zeros((len(counts), voters))
     for i, row in enumerate(fired):
         matrix[i, row.votes] = 1
     # One made-up row for each voter alone, and a silent one, so that rare voters keep a weight.
     matrix[len(fired):len(fired) + voters] = np.eye(voters)
-    prior = float(np.mean([r.toxic for r in fired])) if fired else 0.1
-    posterior = label_model(matrix, max(prior, 0.01))
+    prior = sum(row.toxic for row in fired) / sum(row.texts for row in fired) if fired else 0.1
+    posterior = label_model(matrix, max(prior, 0.01), counts=counts)
     features = np.hstack([matrix, np.log1p(matrix.sum(axis=1))[:, None]])
-    return ToxicityModel(words, patterns, *linear_classifier(features, posterior))
+    return ToxicityModel(words, patterns, *linear_classifier(features, posterior, counts))
 
 
 def score(documents: DataFrame, model: ToxicityModel, text_column: str = "text",

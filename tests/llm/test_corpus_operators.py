@@ -55,7 +55,11 @@ def test_label_model_recovers_classes_from_votes_alone():
     chance = np.random.default_rng(3)
     truth = chance.random(4_000) < 0.2
     votes = np.stack([chance.random(4_000) < np.where(truth, 0.5, 0.002) for _ in range(8)], axis=1).astype(float)
-    assert ((label_model(votes, 0.2) > 0.5) == truth).mean() > 0.95
+    posterior = label_model(votes, 0.2)
+    assert ((posterior > 0.5) == truth).mean() > 0.95
+    # Equal rows may be given once, so memory follows the different ones.
+    distinct, place, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    assert len(distinct) < 400 and np.allclose(label_model(distinct, 0.2, counts=counts)[place], posterior)
 
 
 def test_repeated_passages_stay_once_wherever_they_stand(spark):
