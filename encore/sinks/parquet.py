@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.names import free_name
-from encore.sinks.small_folders import can_write, write_small_folders
+from encore.sinks.small_folders import write_small_folders
+from encore.sources.small_files import knows, read_small_folders
 from encore.sources.tables import read_parquet
 
 
@@ -89,7 +90,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "overw
     """
     cols = _cols(partition_by)
     arranged = _with_ids(_by_folder(df, cols, spread, tasks), df.columns, id_col, id_start)
-    if spread == "range" and mode in ("overwrite", "append") and can_write(path):
+    if spread == "range" and mode in ("overwrite", "append") and knows(path):
         write_small_folders(arranged, path, cols, mode, max_records_per_file)
         return
     writer = arranged.write.mode(mode).partitionBy(*cols)
@@ -164,9 +165,14 @@ def write_interleaved(df: DataFrame, path: str, keys, parts: int) -> None:
 
 def round_trip(spark: SparkSession, df: DataFrame, path: str, schema, partition_by=None,
                spread: str = "rebalance"):
-    """Writes ``df`` (optionally into folder partitions) and reads it back with ``schema``."""
+    """Writes ``df`` (optionally into folder partitions) and reads it back with ``schema``.
+
+    Very many small folders (``spread="range"``) are read by :func:`encore.sources.small_files.read_small_folders`.
+    """
     if partition_by:
         write_partitioned(df, path, partition_by, spread=spread)
+        if spread == "range" and knows(path):
+            return read_small_folders(spark, path, schema, _cols(partition_by))
     else:
         replace_table(df, path)
     return read_parquet(spark, path, schema)

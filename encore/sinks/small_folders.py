@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.names import free_name
+from encore.sources.small_files import NO_VALUE
 
 #: Characters that stand as %XX in folder names.
 ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def folder_name(columns, values) -> str:
@@ -29,15 +29,6 @@ def folder_name(columns, values) -> str:
     return "/".join(f"{escape(c)}={escape(v) if v else NO_VALUE}" for c, v in zip(columns, values))
 
 
-def can_write(path: str) -> bool:
-    """Whether pyarrow knows the file system of ``path``."""
-    try:
-        FileSystem.from_uri(path)
-        return True
-    except (pa.ArrowException, OSError):
-        return False
-
-
 def write_small_folders(arranged: DataFrame, path: str, cols, mode: str = "overwrite", max_records_per_file: int = None) -> None:
     """Writes rows that are sorted by ``cols`` within their partitions into one folder per value of ``cols``.
 

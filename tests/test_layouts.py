@@ -13,7 +13,8 @@ from encore.jobs.common import table
 from encore.operators.facts import dense_ids
 from encore.plans import star
 from encore.schemas import USERS
-from encore.sinks.parquet import write_interleaved, write_partitioned
+from encore.sinks.parquet import write_interleaved, write_partitioned, round_trip
+from encore.sources.small_files import read_small_folders
 from encore.sources.tables import read_parquet
 from encore.streaming.loads import merge_latest_users
 
@@ -91,6 +92,9 @@ def test_small_folders_hold_what_spark_would_write(spark, scratch):
     assert folders("own") == folders("spark") and os.path.exists(f"{scratch}/own/_SUCCESS")
     own, spark_own = (read_parquet(spark, f"{scratch}/{table}", rows.schema) for table in ("own", "spark"))
     assert own.count() == rows.count() and own.exceptAll(spark_own).isEmpty()
+    for table in ("own", "spark"):
+        read = read_small_folders(spark, f"{scratch}/{table}", rows.schema, ["year", "name"])
+        assert read.schema == rows.schema and read.count() == rows.count() and read.exceptAll(spark_own).isEmpty()
     write_partitioned(rows, f"{scratch}/own", ["year", "name"], mode="append", spread="range", max_records_per_file=2)
     assert read_parquet(spark, f"{scratch}/own", rows.schema).count() == 2 * rows.count()
 
@@ -101,3 +105,11 @@ def test_small_folders_take_little_time_each(spark, scratch):
     start = time.monotonic()
     write_partitioned(rows, f"{scratch}/all", "folder", spread="range")
     assert time.monotonic() - start < 10 and len(files(f"{scratch}/all")) >= 3_000
+
+
+def test_very_many_small_folders_are_read_by_few_tasks(spark, scratch, capsys):
+    rows = spark.range(300).selectExpr("id", "id % 100 AS folder")
+    read = round_trip(spark, rows, f"{scratch}/table", rows.schema, "folder", spread="range")
+    read.explain()
+    # The driver lists no files, which a file scan makes it do.
+    assert "FileScan" not in capsys.readouterr().out and read.exceptAll(rows).isEmpty() and read.count() == 300
