@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from encore.functions.keys import strict_cast
 from encore.schemas import INPUT_TABLES, STAGED_SONGS
 from encore.sinks.scratch import cut_lineage
+from encore.sources.small_files import knows, read_small_json
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,8 +68,11 @@ def stage_catalog_json(spark: SparkSession, root: str) -> DataFrame:
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True)
                             for f in STAGED_SONGS.fields])
-    raw = (spark.read.schema(as_text).option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.json").option("mode", "FAILFAST").json(root))
+    if knows(root):
+        raw = read_small_json(spark, root, as_text)
+    else:
+        raw = (spark.read.schema(as_text).option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.json").option("mode", "FAILFAST").json(root))
     cols = []
     for f in STAGED_SONGS.fields:
         if isinstance(f.dataType, T.StringType):

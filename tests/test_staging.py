@@ -135,6 +135,20 @@ def test_a_truncated_catalog_file_fails_the_load(spark, scratch):
         stage_catalog_json(spark, f"{scratch}/cut").collect()
 
 
+def test_catalog_files_are_found_and_read_in_tasks(spark, scratch, capsys):
+    from encore.sources.tables import stage_catalog_json
+    # Made-up records: in folders of any depth, several in one file, as a list, with blank lines and foreign keys.
+    write_file(scratch, "tree/one.json", text='{"song_id": "S1", "title": "Zoë", "year": "2001", "x": 1}\r\n\n{"song_id": "S2", "duration": 1.25}')
+    write_file(scratch, "tree/A/B/C/two.json", text='[{"song_id": "S3", "year": ""}, {"song_id": "S4"}]\n')
+    write_file(scratch, "tree/A/notes.txt", text="no record")
+    write_file(scratch, "tree/A/_hidden.json", text='{"song_id": "S5"}')
+    staged = stage_catalog_json(spark, f"{scratch}/tree")
+    staged.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    found = {(r.song_id, r.title, r.year, r.duration) for r in staged.collect()}
+    assert found == {("S1", "Zoë", 2001, None), ("S2", None, None, 1.25), ("S3", None, None, None), ("S4", None, None, None)}
+
+
 def test_only_known_match_rules_are_accepted():
     from encore.plans.star import Profile
     with pytest.raises(ValueError):
