@@ -24,9 +24,13 @@ def user_rows(plays: DataFrame) -> DataFrame:
 
 
 def users_dim(plays: DataFrame) -> DataFrame:
-    """One row per user who played, with names, gender and level of the latest play."""
-    return keep_first(user_rows(plays), "user_id", LATEST_USER_ORDER, USER_COLUMNS).select(
-        *USER_COLUMNS)
+    """One row per user who played, with names, gender and level of the latest play.
+
+    A user's plays mostly agree in these values, so the latest play of each combination is
+    found first, by hashing; only the combinations are compared in the users' order.
+    """
+    latest = user_rows(plays).groupBy(*USER_COLUMNS).agg(F.max("ts").alias("ts"))
+    return keep_first(latest, "user_id", LATEST_USER_ORDER, USER_COLUMNS).select(*USER_COLUMNS)
 
 
 def time_dim_from_start_times(start_times: DataFrame, sunday: int = 0) -> DataFrame:

@@ -33,7 +33,7 @@ from encore.operators.matching import match_by_name, match_exact, match_rounded
 from encore.schemas import (ARTISTS, ARTISTS_HOURLY, SONGPLAYS, SONGPLAYS_BY_MONTH,
                             SONGPLAYS_HOURLY, SONGS, SONGS_HOURLY, STAGED_EVENTS, STAGED_SONGS, TIME,
                             TIME_HOURLY, USERS, USERS_HOURLY, EVENT_FIELDS)
-from encore.sinks.parquet import ensure_table, replace_table, write_partitioned
+from encore.sinks.parquet import ensure_table, replace_table, write_partitioned, write_together
 from encore.sinks.scratch import cut_lineage
 from encore.sources import json_lines
 from encore.sources.tables import read_parquet
@@ -77,20 +77,20 @@ def lake_build(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: st
     """
     plays = filter_plays(log)
     songs, artists = songs_dim(catalog, profile.dedup_songs), artists_dim(catalog)
-    # Songs folders are many and small (one per year and artist in the lake layout): a
-    # range spread gives about one file per folder; the catalog is small to sample.
-    write_partitioned(songs, f"{root}/songs", list(profile.songs_partition_by), spread="range")
-    replace_table(artists, f"{root}/artists")
-    replace_table(users_dim(plays), f"{root}/users")
-    write_partitioned(time_dim(plays, profile.sunday), f"{root}/time", ["year", "month"])
     lookup = song_lookup(songs, artists)
-    matched = MATCH_RULES[profile.match](plays, lookup)
-    facts = fact_values(matched)
+    facts = fact_values(MATCH_RULES[profile.match](plays, lookup))
     if profile.distinct_fact:
         facts = facts.distinct()
-    # Ids are assigned in the writing tasks, after the last shuffle (see write_partitioned).
-    write_partitioned(with_year_month(facts), f"{root}/songplays", ["year", "month"],
-                      id_col="songplay_id")
+    write_together(
+        spark,
+        # Songs folders are many and small (one per year and artist in the lake layout): a
+        # range spread gives about one file per folder; the catalog is small to sample.
+        lambda: write_partitioned(songs, f"{root}/songs", list(profile.songs_partition_by), spread="range"),
+        # Ids are assigned in the writing tasks, after the last shuffle (see write_partitioned).
+        lambda: write_partitioned(with_year_month(facts), f"{root}/songplays", ["year", "month"], id_col="songplay_id"),
+        lambda: replace_table(users_dim(plays), f"{root}/users"),
+        lambda: write_partitioned(time_dim(plays, profile.sunday), f"{root}/time", ["year", "month"]),
+        lambda: replace_table(artists, f"{root}/artists"))
     return _stored(spark, root, "songplays", SONGPLAYS_BY_MONTH)
 
 

@@ -1,5 +1,8 @@
 """Parquet writers: replace, append, folder partitions, bucketed and sorted tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,17 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_together(spark: SparkSession, *writes) -> None:
+    """Runs writes of tables that don't depend on each other at once.
+
+    The tasks of one then fill the cores that another leaves idle. All have ended when this
+    returns; if any failed, the first error is raised.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for write in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            write.result()
+
+
 def write_sorted(df: DataFrame, path: str, sort_key, mode: str = "overwrite") -> None:
     """Writes ``df`` with each file sorted on ``sort_key``, so readers skip row groups by min/max.
 

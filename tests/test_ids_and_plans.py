@@ -3,16 +3,20 @@
 import contextlib
 import hashlib
 import io
+from threading import Barrier
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.jobs import common, facts, loads, reports, storage
+from encore.operators.dimensions import users_dim
+from encore.operators.events import filter_plays
 from encore.operators.facts import DENSE_ORDER, dense_ids
 from encore.plans import loads as L
 from encore.plans import star
 from encore.schemas import USERS
+from encore.sinks.parquet import write_together
 from encore.sources.tables import read_parquet
 
 
@@ -74,6 +78,22 @@ def test_dedup_is_an_aggregate_not_a_window(spark, small):
     assert "Window" not in plan
 
 
+def test_latest_plays_of_users_are_found_without_sorting_all_plays(spark, small):
+    plan = _plan(users_dim(filter_plays(common.table(spark, small, "play_log"))))
+    aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert "HashAggregate" in aggregates[-1] and "ObjectHash" not in aggregates[-1]
+
+
+def test_independent_tables_are_written_at_once_and_errors_are_raised(spark):
+    met = Barrier(2)
+    write_together(spark, lambda: met.wait(20), lambda: met.wait(20))
+
+    def fail():
+        raise ValueError("no space")
+    with pytest.raises(ValueError, match="no space"):
+        write_together(spark, lambda: None, fail)
+
+
 def test_bucketed_join_needs_no_shuffle(spark, small):
     joined = storage.write_clustered_tables(spark, small, buckets=4)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
